@@ -1,0 +1,26 @@
+"""DuckDB statements that restate what each query returns, kept beside the library as a
+cross-check: tests run them over the same input tables and compare with the Spark result.
+
+Each `<name>.sql` file in `plans/sql/` holds one query's final SELECT over the common table
+expressions of `published_waits.sql`, which restate the published waits table W.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_SQL = resources.files("waitlens.plans") / "sql"
+BASE = "published_waits"
+
+
+def names() -> list[str]:
+    """Names of the queries that have a DuckDB statement."""
+    return sorted(p.name[:-4] for p in _SQL.iterdir()
+                  if p.name.endswith(".sql") and p.name[:-4] != BASE)
+
+
+def statement(name: str) -> str:
+    """The full DuckDB statement of query `name`: the W expressions, then its SELECT."""
+    base = (_SQL / f"{BASE}.sql").read_text()
+    body = (_SQL / f"{name}.sql").read_text()
+    return base + "\n" + body
