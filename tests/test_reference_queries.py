@@ -1,0 +1,14 @@
+"""Each query with a DuckDB statement returns the same rows as that statement."""
+
+from __future__ import annotations
+
+import pytest
+
+from waitlens import jobs, reference_sql
+from tests.compare import assert_same, duckdb_result
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_query_matches_reference_sql(spark, mid_dir, name):
+    expected = duckdb_result(mid_dir, reference_sql.statement(name))
+    assert_same(getattr(jobs, name)(spark, mid_dir), expected)
