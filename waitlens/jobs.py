@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.plans import distribution, extract, ingest, lookup, publish, reports
+from waitlens.plans import (analytics, approx, distribution, extract, ingest, lookup, models,
+                            publish, quality, reports, requests)
 from waitlens.sources.readers import read_tables
 
 
@@ -139,3 +140,132 @@ def sample_keep_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def wait_histogram_log_bins(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.wait_histogram_log_bins(_waits(spark, folder))
+
+
+def wait_percentiles_by_class_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.wait_percentiles_by_class_month(_waits(spark, folder))
+
+
+def queue_month_median_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.queue_month_median_matrix(_waits(spark, folder))
+
+
+def queue_class_wait_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.queue_class_wait_gap(_waits(spark, folder))
+
+
+def year_over_year_median_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.year_over_year_median_change(_waits(spark, folder))
+
+
+def slow_day_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.slow_day_alerts(_waits(spark, folder))
+
+
+def median_by_slots(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.median_by_slots(_waits(spark, folder))
+
+
+def daily_first_job_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_first_job_counts(_waits(spark, folder))
+
+
+def wait_sla_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.wait_sla_shares(_waits(spark, folder))
+
+
+def approx_wait_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_wait_quantiles(_waits(spark, folder))
+
+
+def approx_queue_medians(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_queue_medians(_waits(spark, folder))
+
+
+def cluster_queue_wait_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cluster_queue_wait_profiles(_waits(spark, folder))
+
+
+def forecast_daily_median_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_daily_median_wait(_waits(spark, folder))
+
+
+def pending_jobs_at_submit(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pending_jobs_at_submit(read_tables(spark, folder).acct_records)
+
+
+def hourly_submission_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hourly_submission_profile(read_tables(spark, folder).acct_records)
+
+
+def owner_wait_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.owner_wait_profile(read_tables(spark, folder).acct_records)
+
+
+def first_job_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_job_share(read_tables(spark, folder).acct_records)
+
+
+def top_owners_by_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_owners_by_wait(read_tables(spark, folder).acct_records)
+
+
+def wait_by_requested_runtime(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.wait_by_requested_runtime(read_tables(spark, folder).acct_records)
+
+
+def idle_gap_before_first_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.idle_gap_before_first_job(read_tables(spark, folder).acct_records)
+
+
+def pending_wait_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.pending_wait_correlation(read_tables(spark, folder).acct_records)
+
+
+def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_record_report(read_tables(spark, folder).acct_records)
+
+
+def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_record_report(read_tables(spark, folder).acct_records)
+
+
+def approx_distinct_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_owners(read_tables(spark, folder).acct_records)
+
+
+def predict_first_job_wait(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_first_job_wait(read_tables(spark, folder).acct_records)
+
+
+def accounting_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return quality.accounting_quality_counts(t.acct_records, t.queue_info)
+
+
+def legacy_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.legacy_quality_counts(read_tables(spark, folder).legacy_waits)
+
+
+def decode_wait_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.decode_wait_labels(read_tables(spark, folder).legacy_waits)
+
+
+def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.validate_report_requests(t.report_requests, _waits(spark, folder))
+
+
+def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.answer_report_requests(t.report_requests, _waits(spark, folder))
+
+
+def request_top_queues(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.request_top_queues(t.report_requests, _waits(spark, folder))
+
+
+def request_core_group_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.request_core_group_counts(t.report_requests, _waits(spark, folder))

@@ -14,7 +14,8 @@ from importlib import resources
 
 _SQL = resources.files("waitlens.plans") / "sql"
 BASE = "published_waits"
-_FRAGMENTS = {"selection": "_selection", "top": "_top", "groups": "_groups", "bins": "_bins"}
+_FRAGMENTS = {"selection": "_selection", "top": "_top", "groups": "_groups", "bins": "_bins",
+              "dated": "_dated", "legacy": "_legacy_parts", "requests": "_requests"}
 
 
 def names() -> list[str]:
