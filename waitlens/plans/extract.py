@@ -46,8 +46,9 @@ def first_job_rows(clean: DataFrame) -> DataFrame:
             .where(F.col("first_job_waiting_time") >= 0))
 
 
-def label_waits(first_rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The twelve published columns of emitted first jobs, with the queue's classes."""
+def label_waits(first_rows: DataFrame, lookup: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The twelve published columns of emitted first jobs, with the queue's classes, plus
+    the column expressions in `keep`."""
     submit_date = calendar.utc_date(F.col("ux_submission_time"))
     enriched = first_rows.join(lookup.select("queuename", "class_user", "class_own"),
                                first_rows["qname"] == lookup["queuename"], "left")
@@ -61,6 +62,7 @@ def label_waits(first_rows: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("job_number"), F.col("slots"), F.col("job_class"),
         classify.queue_text(F.col("qname")).alias("qname"),
         F.month(submit_date).cast("int").alias("month_num"),
+        *keep,
     )
 
 

@@ -20,8 +20,9 @@ FIRST_HISTORY_YEAR = 2013
 CLASS_EXPORTS = [("GPU", "GPU"), ("MPI", "MPI"), ("OMP", "OMP"), ("OneP", "1-p")]
 
 
-def legacy_as_waits(legacy: DataFrame) -> DataFrame:
-    """Legacy extract rows in the published layout, before cleaning."""
+def legacy_as_waits(legacy: DataFrame, keep_src_year: bool = False) -> DataFrame:
+    """Legacy extract rows in the published layout, before cleaning (optionally with the
+    extract file's year, `src_year`)."""
     label = F.when(F.col("job_type") != "", F.col("job_type"))
     return legacy.select(
         label.alias("job_type"),
@@ -34,6 +35,7 @@ def legacy_as_waits(legacy: DataFrame) -> DataFrame:
         classify.class_from_label(label).alias("job_class"),
         classify.queue_from_prefixed_label(label).alias("qname"),
         calendar.month_number(F.col("month")).alias("month_num"),
+        *([F.col("src_year")] if keep_src_year else []),
     )
 
 

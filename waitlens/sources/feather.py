@@ -8,11 +8,17 @@ per file; `k=v` folder names become string partition columns, as in Hive-style l
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# The writer's task function and the data source classes run in Python workers; pickling
+# this module by value means executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _filesystem(root: str):
     from pyarrow import fs
