@@ -1,8 +1,10 @@
-"""Box-plot figures per group from a (group, value) histogram.
+"""Box-plot figures per group.
 
 Quartiles interpolate linearly at p*(n-1); whiskers are the smallest and largest values
 within [q1 - 1.5*iqr, q3 + 1.5*iqr]; outliers are the rows outside. Values are aggregated in
 integer seconds and only divided by the unit at the end, so fence comparisons are exact.
+The per-group quartiles are one row per group and join back to the rows as a broadcast when
+small (adaptive execution checks their size at run time).
 """
 
 from __future__ import annotations
@@ -11,14 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from waitlens.operators.quantiles import value_histogram, weighted_percentile
+from waitlens.operators.quantiles import exact_percentile
 
 
-def quartiles(hist: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """q1, median, q3 and the fences per group of a histogram with count column `_n`."""
-    qs = hist.groupBy(*group_cols).agg(
-        weighted_percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
-        F.sum("_n").alias("_jobs"))
+def quartiles(rows: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """q1, median, q3, row count and the fences per group."""
+    qs = rows.groupBy(*group_cols).agg(exact_percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
+                                       F.count(F.lit(1)).alias("_jobs"))
     q1, q3 = F.col("_q")[0], F.col("_q")[2]
     return qs.select(*group_cols, q1.alias("_q1"), F.col("_q")[1].alias("_q2"), q3.alias("_q3"),
                      "_jobs",
@@ -29,19 +30,19 @@ def quartiles(hist: DataFrame, group_cols: Sequence[str], value: str) -> DataFra
 def box_stats(rows: DataFrame, group_cols: Sequence[str], value: str, unit: Column | float) -> DataFrame:
     """q1, median, q3, whisker_lo, whisker_hi (in value / unit), outliers and jobs per group.
 
-    `unit` may be a column of the grouped rows, constant within a group.
+    `unit` may be a column of the rows, constant within a group.
     """
     group_cols = list(group_cols)
     unit_col = unit if isinstance(unit, Column) else F.lit(float(unit))
+    keys = group_cols + ["_unit"]
     rows = rows.withColumn("_unit", unit_col)
-    hist = value_histogram(rows, group_cols + ["_unit"], value)
-    qs = quartiles(hist, group_cols + ["_unit"], value)
-    joined = hist.join(qs, group_cols + ["_unit"])
+    qs = quartiles(rows, keys, value)
+    joined = rows.join(qs, keys)
     inside = F.col(value).between(F.col("_lo_fence"), F.col("_hi_fence"))
-    agg = joined.groupBy(*group_cols, "_unit", "_q1", "_q2", "_q3", "_jobs").agg(
+    agg = joined.groupBy(*keys, "_q1", "_q2", "_q3", "_jobs").agg(
         F.min(F.when(inside, F.col(value))).alias("_wlo"),
         F.max(F.when(inside, F.col(value))).alias("_whi"),
-        F.sum(F.when(~inside, F.col("_n")).otherwise(F.lit(0))).alias("_out"))
+        F.count(F.when(~inside, 1)).alias("_out"))
     u = F.col("_unit")
     return agg.select(*group_cols, (F.col("_q1") / u).alias("q1"), (F.col("_q2") / u).alias("median"),
                       (F.col("_q3") / u).alias("q3"), (F.col("_wlo") / u).alias("whisker_lo"),

@@ -1,27 +1,20 @@
-"""Exact quantiles over value histograms.
+"""Exact quantiles.
 
 Spark's `percentile` is exact and interpolates linearly between order statistics at
-position p*(n-1), like the reports need. Feeding it a (group, value) histogram with a
-frequency column, instead of raw rows, lets the histogram be combined map side: a group
-holding a third of all rows costs memory in proportion to its distinct values only.
+position p*(n-1), as the reports need. Its aggregation buffer is a value-to-count map that
+is combined map side, so a group holding a third of all rows costs memory in proportion to
+its distinct values (whole seconds of wait), not to its rows, and only the partial maps are
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, functions as F
 
-from pyspark.sql import Column, DataFrame, functions as F
 
-
-def value_histogram(rows: DataFrame, group_cols: Sequence[str], value: str,
-                    count_col: str = "_n") -> DataFrame:
-    """Rows counted per (group, value)."""
-    return rows.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def weighted_percentile(value: str, p, count_col: str = "_n") -> Column:
-    """Exact interpolated percentile(s) of `value` weighted by `count_col`."""
-    return F.percentile(F.col(value), p, F.col(count_col))
+def exact_percentile(value: str, p) -> Column:
+    """Exact interpolated percentile(s) of a column."""
+    return F.percentile(F.col(value), p)
 
 
 def twice(median: Column) -> Column:

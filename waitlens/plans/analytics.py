@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from waitlens.functions import calendar
 from waitlens.functions.runtime import requested_runtime_seconds, runtime_band
-from waitlens.operators.quantiles import twice, value_histogram, weighted_percentile
+from waitlens.operators.quantiles import exact_percentile, twice
 from waitlens.operators.sweep import count_open_intervals
 from waitlens.plans import extract
 from waitlens.plans.ingest import ingest_accounting_records
@@ -16,10 +16,9 @@ MONTH_CLASS = ["year", "month_num", "job_class"]
 
 
 def _median_and_count(rows: DataFrame, keys: list[str], value: str = WAIT) -> DataFrame:
-    hist = value_histogram(rows, keys, value)
-    return hist.groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("jobs"),
-        (twice(weighted_percentile(value, 0.5)) / F.lit(2.0)).alias("median_wait"))
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        (twice(exact_percentile(value, 0.5)) / F.lit(2.0)).alias("median_wait"))
 
 
 def emitted_first_jobs(raw: DataFrame) -> DataFrame:
@@ -36,9 +35,8 @@ def emitted_first_jobs(raw: DataFrame) -> DataFrame:
 def wait_percentiles_by_class_month(waits: DataFrame) -> DataFrame:
     """Exact 50th, 90th and 99th percentile waits per month and class."""
     rows = waits.where(F.col("month_num").isNotNull())
-    hist = value_histogram(rows, MONTH_CLASS, WAIT)
-    stats = hist.groupBy(*MONTH_CLASS).agg(
-        weighted_percentile(WAIT, [0.5, 0.9, 0.99]).alias("_p"), F.sum("_n").cast("long").alias("jobs"))
+    stats = rows.groupBy(*MONTH_CLASS).agg(
+        exact_percentile(WAIT, [0.5, 0.9, 0.99]).alias("_p"), F.count(F.lit(1)).alias("jobs"))
     return stats.select(*MONTH_CLASS, F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
                         F.col("_p")[2].alias("p99"), "jobs")
 
@@ -46,11 +44,11 @@ def wait_percentiles_by_class_month(waits: DataFrame) -> DataFrame:
 def queue_month_median_matrix(waits: DataFrame) -> DataFrame:
     """Jobs, exact median and mean wait per month, class and queue."""
     keys = MONTH_CLASS + ["qname"]
-    hist = value_histogram(waits.where(F.col("month_num").isNotNull()), keys, WAIT)
-    return hist.groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("jobs"),
-        (twice(weighted_percentile(WAIT, 0.5)) / F.lit(2.0)).alias("median_wait"),
-        (F.sum(F.col(WAIT) * F.col("_n")) / F.sum("_n")).cast("double").alias("mean_wait"))
+    rows = waits.where(F.col("month_num").isNotNull())
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        (twice(exact_percentile(WAIT, 0.5)) / F.lit(2.0)).alias("median_wait"),
+        (F.sum(WAIT) / F.count(F.lit(1))).cast("double").alias("mean_wait"))
 
 
 def queue_class_wait_gap(waits: DataFrame) -> DataFrame:
@@ -140,10 +138,9 @@ def owner_wait_profile(raw: DataFrame) -> DataFrame:
     the first-job test examined."""
     keys = ["owner", "job_class", "year"]
     firsts = emitted_first_jobs(raw)
-    hist = value_histogram(firsts, keys, WAIT)
-    profile = hist.groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("first_jobs"),
-        (twice(weighted_percentile(WAIT, 0.5)) / F.lit(2.0)).alias("median_wait"),
+    profile = firsts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("first_jobs"),
+        (twice(exact_percentile(WAIT, 0.5)) / F.lit(2.0)).alias("median_wait"),
         F.max(WAIT).cast("long").alias("max_wait"))
     examined = (extract.examined_records(ingest_accounting_records(raw))
                 .groupBy("owner", "job_class", F.col("acct_year").alias("year"))

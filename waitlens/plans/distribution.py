@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from waitlens.functions import calendar
 from waitlens.functions.rounding import floor_div
 from waitlens.operators.boxplot import box_stats, quartiles
-from waitlens.operators.quantiles import value_histogram
 from waitlens.operators.sampling import sample_per_group
 from waitlens.plans import selection as S
 
@@ -51,7 +50,7 @@ def equal_width_core_bins(waits: DataFrame) -> DataFrame:
 
 
 def _mpi_outlier_flags(rows: DataFrame) -> DataFrame:
-    qs = quartiles(value_histogram(rows, MPI_SEL, WAIT), MPI_SEL, WAIT)
+    qs = quartiles(rows, MPI_SEL, WAIT)
     joined = rows.join(qs, MPI_SEL)
     outside = (F.col(WAIT) < F.col("_lo_fence")) | (F.col(WAIT) > F.col("_hi_fence"))
     return joined.withColumn("_outlier", outside)

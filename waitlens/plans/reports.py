@@ -14,7 +14,7 @@ from waitlens.functions import calendar, classify
 from waitlens.functions.core_groups import (CORE_GROUPS, core_group_label, core_group_order)
 from waitlens.functions.rounding import decimal_text, round_half_up, scaled_value
 from waitlens.functions.text import minutes_text, seconds_text
-from waitlens.operators.quantiles import twice, value_histogram, weighted_percentile
+from waitlens.operators.quantiles import exact_percentile, twice
 from waitlens.plans import selection as S
 
 WAIT = "first_job_waiting_time"
@@ -22,13 +22,12 @@ WAIT = "first_job_waiting_time"
 
 def _wait_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """jobs, min, max, sum and twice the median of the wait per key, in seconds."""
-    hist = value_histogram(rows, keys, WAIT)
-    return hist.groupBy(*keys).agg(
-        F.sum("_n").alias("jobs"),
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("jobs"),
         F.min(WAIT).alias("_min"),
         F.max(WAIT).alias("_max"),
-        F.sum(F.col(WAIT) * F.col("_n")).alias("_sum"),
-        twice(weighted_percentile(WAIT, 0.5)).alias("_median2"),
+        F.sum(WAIT).alias("_sum"),
+        twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
     )
 
 
@@ -43,10 +42,12 @@ def _median_minutes(keys: list[str], rows: DataFrame) -> DataFrame:
 
 def monthly_class_stats(waits: DataFrame) -> DataFrame:
     """Monthly report with the exact numerators kept for the text version."""
-    rows = waits.where(F.col("month_num").isNotNull() & F.col("job_class").isin(*classify.CLASSES))
-    stats = _wait_stats(rows, ["year", "month_num", "job_class"])
+    # Months come from the aggregated statistics (all classes), so W is read only once.
+    every = _wait_stats(waits.where(F.col("month_num").isNotNull()), ["year", "month_num", "job_class"])
+    stats = every.where(F.col("job_class").isin(*classify.CLASSES))
     classes = F.array(*[F.lit(c) for c in classify.CLASSES])
-    grid = S.periods(waits).select("year", "month_num", F.explode(classes).alias("job_class"))
+    grid = (every.select("year", "month_num").distinct()
+            .select("year", "month_num", F.explode(classes).alias("job_class")))
     joined = grid.join(stats, ["year", "month_num", "job_class"], "left")
     jobs = F.coalesce(F.col("jobs"), F.lit(0)).cast("long")
     return joined.select(
@@ -106,7 +107,10 @@ def wait_summary_stats(waits: DataFrame) -> DataFrame:
     """Summary cards per (year, month_num, page, queue_mode) with exact numerators kept."""
     tagged = S.tag_selections(waits)
     stats = _wait_stats(tagged, S.REPORT)
-    joined = S.report_grid(waits).join(stats, S.REPORT, "left")
+    # Every row with a month is on the overview under 'all', so that selection's statistics
+    # list every month of W.
+    months = stats.where((F.col("page") == "overview") & (F.col("queue_mode") == "all"))
+    joined = S.report_grid_of(months).join(stats, S.REPORT, "left")
     jobs = F.coalesce(F.col("jobs"), F.lit(0)).cast("long")
     floored_min = F.when(F.col("_min") < 0, F.lit(0)).otherwise(F.col("_min"))
     return joined.select(
@@ -156,10 +160,9 @@ def median_by_class(waits: DataFrame) -> DataFrame:
             .withColumn("_hundredths", round_half_up(F.col(WAIT), F.lit(60), 2))
             .withColumn("oclass", classify.overview_class(F.col("job_class"))))
     keys = ["year", "month_num", "oclass"]
-    hist = value_histogram(rows, keys, "_hundredths")
-    stats = hist.groupBy(*keys).agg(
-        twice(weighted_percentile("_hundredths", 0.5)).alias("_m2"),
-        F.sum("_n").cast("long").alias("jobs"))
+    stats = rows.groupBy(*keys).agg(
+        twice(exact_percentile("_hundredths", 0.5)).alias("_m2"),
+        F.count(F.lit(1)).alias("jobs"))
     tenths = round_half_up(F.col("_m2"), F.lit(200), 1)
     return stats.select(
         "year", "month_num", F.col("oclass").alias("job_class"),
@@ -193,10 +196,9 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
     median in seconds) for exact display rounding.
     """
     keys = report_keys + ["queue_key"]
-    hist = value_histogram(rows, keys, WAIT)
-    groups = hist.groupBy(*keys).agg(
-        twice(weighted_percentile(WAIT, 0.5)).alias("_median2"),
-        F.sum("_n").cast("long").alias("jobs"))
+    groups = rows.groupBy(*keys).agg(
+        twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
+        F.count(F.lit(1)).alias("jobs"))
     k_expr = None
     for page, k in k_by_page.items():
         k_expr = (F.when(F.col("page") == page, F.lit(k)) if k_expr is None
@@ -206,10 +208,10 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
               .withColumn("_k", k_expr))
     top = ranked.where(F.col("_rank") <= F.col("_k")).select(*keys, "_median2", "jobs")
     rest_keys = ranked.where(F.col("_rank") > F.col("_k")).select(*keys)
-    rest = (hist.join(rest_keys, keys, "left_semi")
+    rest = (rows.join(rest_keys, keys, "left_semi")
             .groupBy(*report_keys).agg(
-                twice(weighted_percentile(WAIT, 0.5)).alias("_median2"),
-                F.sum("_n").cast("long").alias("jobs"))
+                twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
+                F.count(F.lit(1)).alias("jobs"))
             .withColumn("queue_key", F.lit("others"))
             .select(*keys, "_median2", "jobs"))
     bars = top.unionByName(rest)
@@ -252,7 +254,8 @@ def with_display_unit(bars: DataFrame, report_keys: list[str]) -> DataFrame:
 
 def adaptive_report_unit(waits: DataFrame) -> DataFrame:
     """Display unit and text of every bar of the GPU and class-page top-queue reports."""
-    bars = _top_bars(waits, ["gpu"], 5).unionByName(_top_bars(waits, ["mpi", "omp", "onep"], 6))
+    rows = _queue_rows(waits, S.CLASS_PAGES)
+    bars = top_queue_bars(rows, S.REPORT, {"gpu": 5, "mpi": 6, "omp": 6, "onep": 6})
     return with_display_unit(bars, S.REPORT).select(*S.REPORT, "queue_key", "unit", "display",
                                                     "text")
 

@@ -86,7 +86,13 @@ def periods(waits: DataFrame) -> DataFrame:
 def report_grid(waits: DataFrame, pages: Sequence[str] = PAGES,
                 modes: Sequence[str] = MODES) -> DataFrame:
     """Every (year, month_num) of W times every page and mode, including empty selections."""
+    return report_grid_of(periods(waits), pages, modes)
+
+
+def report_grid_of(months: DataFrame, pages: Sequence[str] = PAGES,
+                   modes: Sequence[str] = MODES) -> DataFrame:
+    """Every distinct (year, month_num) of `months` times every page and mode."""
     combos = F.array(*[F.struct(F.lit(p).alias("page"), F.lit(m).alias("queue_mode"))
                        for p in pages for m in modes])
-    return (periods(waits).select(*PERIOD, F.explode(combos).alias("_c"))
+    return (months.select(*PERIOD).distinct().select(*PERIOD, F.explode(combos).alias("_c"))
             .select(*PERIOD, "_c.page", "_c.queue_mode"))
