@@ -269,3 +269,7 @@ def request_top_queues(spark: SparkSession, folder: str) -> DataFrame:
 def request_core_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return requests.request_core_group_counts(t.report_requests, _waits(spark, folder))
+
+
+def first_job_flag_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_job_flag_revisions(read_tables(spark, folder).acct_records)

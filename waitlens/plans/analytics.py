@@ -237,3 +237,37 @@ def pending_wait_correlation(raw: DataFrame) -> DataFrame:
     r = F.try_divide(F.col("_cov"), F.col("_sp") * F.col("_sw"))
     return stats.select(*keys, "jobs", F.when(ok, r).alias("correlation"),
                         "median_pending")
+
+
+def first_job_flag_revisions(raw: DataFrame) -> DataFrame:
+    """Per accounting year and class: examined records, and how many of them a streaming job
+    would have flagged as first jobs from the records logged so far but that are not first
+    once every record is in.
+
+    A record x is revised when some earlier-ending record of its group ended at or after x's
+    submit time, yet all such records were logged after x. That is a range minimum of log
+    times: over the earlier end times in [submit, end) it comes from dyadic block minima, and
+    over records with x's own end time from a running minimum within that tie. Exact copies
+    of a record always see each other, so only one copy of each record can be revised.
+    """
+    from waitlens.operators.range_min import range_minimum
+
+    end = "ux_end_time"
+    cols = extract.GROUP + [end] + extract.TIES + ["logged_at"]
+    rows = extract.examined_records(ingest_accounting_records(raw)).select(*cols)
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tie = (Window.partitionBy(*extract.GROUP, end).orderBy(*extract.TIES, "logged_at")
+           .rowsBetween(Window.unboundedPreceding, -1))
+    distinct = distinct.withColumn("_tie_min", F.min("logged_at").over(tie))
+    points = distinct.groupBy(*extract.GROUP, end).agg(F.min("logged_at").alias("_logged"))
+    probes = (distinct.where(F.col("ux_submission_time") > 0)
+              .withColumn("_lo", F.col("ux_submission_time")).withColumn("_hi", F.col(end) - 1))
+    minima = range_minimum(probes, points, extract.GROUP, cols, "_lo", "_hi", end, "_logged")
+    cond = [distinct[c].eqNullSafe(minima[c]) for c in cols]
+    joined = distinct.join(minima, cond, "left").select(distinct["*"], minima["range_min"])
+    same_end = F.when(F.col(end) >= F.col("ux_submission_time"), F.col("_tie_min"))
+    earliest = F.least(F.col("range_min"), same_end)
+    revised = (F.col("ux_submission_time") > 0) & earliest.isNotNull() & (earliest > F.col("logged_at"))
+    return joined.groupBy("acct_year", "job_class").agg(
+        F.sum("copies").cast("long").alias("examined"),
+        F.count(F.when(revised, 1)).alias("revised"))
