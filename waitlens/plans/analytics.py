@@ -256,18 +256,27 @@ def first_job_flag_revisions(raw: DataFrame) -> DataFrame:
     cols = extract.GROUP + [end] + extract.TIES + ["logged_at"]
     rows = extract.examined_records(ingest_accounting_records(raw)).select(*cols)
     distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    tie = (Window.partitionBy(*extract.GROUP, end).orderBy(*extract.TIES, "logged_at")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    distinct = distinct.withColumn("_tie_min", F.min("logged_at").over(tie))
+    in_tie = Window.partitionBy(*extract.GROUP, end).orderBy(*extract.TIES, "logged_at")
+    distinct = (distinct.withColumn("_tie_min", F.min("logged_at").over(
+        in_tie.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_tie_pos", F.row_number().over(in_tie)))
     points = distinct.groupBy(*extract.GROUP, end).agg(F.min("logged_at").alias("_logged"))
-    probes = (distinct.where(F.col("ux_submission_time") > 0)
+    prev_end = points.select(*extract.GROUP, end, F.lag(end).over(
+        Window.partitionBy(*extract.GROUP).orderBy(end)).alias("_prev_distinct"))
+    distinct = distinct.join(prev_end, extract.GROUP + [end])
+    # Only a record that is not a first job in the final decision can be revised: its
+    # largest earlier end (its own end unless it leads its tie) reaches its submit time.
+    final_prev = F.when(F.col("_tie_pos") == 1, F.col("_prev_distinct")).otherwise(F.col(end))
+    distinct = distinct.withColumn("_not_first", F.coalesce(final_prev >= F.col("ux_submission_time"), F.lit(False)))
+    probes = (distinct.where((F.col("ux_submission_time") > 0) & F.col("_not_first"))
               .withColumn("_lo", F.col("ux_submission_time")).withColumn("_hi", F.col(end) - 1))
     minima = range_minimum(probes, points, extract.GROUP, cols, "_lo", "_hi", end, "_logged")
     cond = [distinct[c].eqNullSafe(minima[c]) for c in cols]
     joined = distinct.join(minima, cond, "left").select(distinct["*"], minima["range_min"])
     same_end = F.when(F.col(end) >= F.col("ux_submission_time"), F.col("_tie_min"))
     earliest = F.least(F.col("range_min"), same_end)
-    revised = (F.col("ux_submission_time") > 0) & earliest.isNotNull() & (earliest > F.col("logged_at"))
+    revised = ((F.col("ux_submission_time") > 0) & F.col("_not_first") & earliest.isNotNull()
+               & (earliest > F.col("logged_at")))
     return joined.groupBy("acct_year", "job_class").agg(
         F.sum("copies").cast("long").alias("examined"),
         F.count(F.when(revised, 1)).alias("revised"))

@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "waitlens", shuffle_partitions: int = 8,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library assumes: UTC time, adaptive execution on.
 
     On a cluster, pass the cluster's master and a shuffle partition count sized so that one
     partition is around 128-256 MB of shuffled data; adaptive execution then coalesces small
-    partitions and splits skewed join partitions at run time.
+    partitions and splits skewed join partitions at run time. `driver_memory` matters in
+    local mode, where the driver also runs the tasks.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -23,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "waitlens", shuffle_
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra_conf or {}).items():
