@@ -133,3 +133,14 @@ def publish(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, legacy:
     if export_root:
         report["exports"] = write_exports(published, export_root)
     return report
+
+
+def write_waits_csv(waits: DataFrame, path: str) -> None:
+    """Write waits as CSV with a header, in the nine export columns, replacing `path`."""
+    waits.select(*EXPORT_COLUMNS).write.mode("overwrite").option("header", True).csv(path)
+
+
+def filter_class_years(waits: DataFrame, label_prefix: str, years: list[int] | None = None) -> DataFrame:
+    """Rows whose label starts with `label_prefix`, in `years` (none or empty: every year)."""
+    out = waits.where(F.col("job_type").startswith(label_prefix))
+    return out.where(F.col("year").isin(*years)) if years else out

@@ -96,3 +96,19 @@ def report_grid_of(months: DataFrame, pages: Sequence[str] = PAGES,
                        for p in pages for m in modes])
     return (months.select(*PERIOD).distinct().select(*PERIOD, F.explode(combos).alias("_c"))
             .select(*PERIOD, "_c.page", "_c.queue_mode"))
+
+
+def filter_period(waits: DataFrame, year, month_text: str | None) -> DataFrame:
+    """Rows of one year and month; the month name is matched without regard to case ('jAN' is
+    January) and anything else, like 'January' or 0, selects no rows."""
+    from waitlens.functions.calendar import MONTHS
+
+    names = {m.lower(): i for i, m in enumerate(MONTHS, start=1)}
+    month_num = names.get(month_text.lower()) if isinstance(month_text, str) else None
+    try:
+        year = int(year)
+    except (TypeError, ValueError):
+        year = None
+    if month_num is None or year is None:
+        return waits.limit(0)
+    return waits.where((F.col("year") == year) & (F.col("month_num") == month_num))

@@ -71,3 +71,45 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
         legacy_waits=read_legacy_waits(spark, f"{folder}/legacy_waits.parquet"),
         report_requests=read_report_requests(spark, f"{folder}/report_requests.parquet"),
     )
+
+
+def read_accounting_feather(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Accounting records from Feather files, cast to the declared schema; `year` fills
+    acct_year when the files are one yearly extract without that column."""
+    from pyspark.sql import functions as F
+
+    from waitlens.sources.feather import read_feather
+
+    raw = read_feather(spark, path)
+    cols = []
+    for field in schemas.ACCT_RECORDS.fields:
+        if field.name in raw.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name == "acct_year" and year is not None:
+            cols.append(F.lit(year).cast("int").alias("acct_year"))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
+def read_yearly_wait_csvs(spark: SparkSession, path_of_year, first_year: int,
+                          last_year: int) -> tuple[DataFrame | None, list[int]]:
+    """The yearly wait extracts written as CSV, one path per year from `path_of_year(year)`.
+
+    Returns (all present years in one DataFrame with their `src_year`, missing years). The
+    years are read in a single scan; a missing year is reported and skipped.
+    """
+    from pyspark.sql import functions as F
+
+    from waitlens.sources.paths import path_exists
+
+    present = {y: path_of_year(y) for y in range(first_year, last_year + 1) if path_exists(path_of_year(y))}
+    missing = [y for y in range(first_year, last_year + 1) if y not in present]
+    if not present:
+        return None, missing
+    df = read_yearly_wait_csv(spark, list(present.values()))
+    src_year = F.lit(None).cast("int")
+    for y, p in present.items():
+        name = p.rstrip("/").rsplit("/", 1)[-1]
+        src_year = F.when(F.col("_metadata.file_path").contains(f"/{name}"), F.lit(y)).otherwise(src_year)
+    return df.select(src_year.alias("src_year"), *schemas.EXPORT_COLUMNS), missing
