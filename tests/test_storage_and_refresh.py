@@ -56,3 +56,15 @@ def test_refresh_replaces_only_its_year(spark, scratch_dir):
     assert not os.path.exists(f"{root}/year=2024/job_class=GPU")
     unchanged = refresh.refresh_year(spark, acct_frame(spark, new), q, root, 2030)
     assert unchanged.count() == 2
+
+
+def test_published_files_per_partition(spark, small_dir, scratch_dir):
+    t = read_tables(spark, small_dir)
+    root = f"{scratch_dir}/pub"
+    publish.write_published(publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits), root,
+                            files_per_partition=2)
+    for dirpath, _, files in os.walk(root):
+        if "job_class=" in dirpath:
+            assert len([f for f in files if f.endswith(".parquet")]) <= 2
+    back = publish.read_published(spark, root)
+    assert back.count() == publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits).count()

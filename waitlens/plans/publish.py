@@ -65,9 +65,16 @@ def missing_years(waits: DataFrame, first_year: int = FIRST_HISTORY_YEAR) -> Dat
     return every.join(waits.select("year").distinct(), "year", "left_anti")
 
 
-def write_published(waits: DataFrame, root: str) -> None:
-    """Write W partitioned by year and job class, replacing the whole table."""
-    waits.write.mode("overwrite").partitionBy("year", "job_class").parquet(root)
+def write_published(waits: DataFrame, root: str, files_per_partition: int = 8) -> None:
+    """Write W partitioned by year and job class, replacing the whole table.
+
+    Rows are first spread over (year, class, salt) with a salt of `files_per_partition`
+    values, so each partition folder gets about that many files however many tasks produced
+    W, and a class holding most rows is still written by several tasks.
+    """
+    salt = F.pmod(F.xxhash64("job_number", "first_job_waiting_time", "day"), F.lit(files_per_partition))
+    (waits.repartition("year", "job_class", salt)
+     .write.mode("overwrite").partitionBy("year", "job_class").parquet(root))
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
