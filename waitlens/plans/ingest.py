@@ -57,3 +57,16 @@ def write_clean_records(clean: DataFrame, path: str, files_per_year: int = 64) -
 def write_quarantine(raw: DataFrame, path: str) -> None:
     """Write malformed records with their reason, partitioned by accounting year."""
     quarantined_records(raw).write.mode("overwrite").partitionBy("acct_year").parquet(path)
+
+
+def run_ingest(spark, acct_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
+    """The ingest job: read with the declared schema, write clean records and quarantined
+    records (with their reason), both partitioned by accounting year, and return the
+    quarantined counts per year and reason read back from what was written."""
+    from waitlens.sources.readers import read_accounting
+
+    raw = read_accounting(spark, acct_path)
+    write_clean_records(ingest_accounting_records(raw), clean_path)
+    write_quarantine(raw, quarantine_path)
+    return (spark.read.parquet(quarantine_path).groupBy("acct_year", "reason")
+            .agg(F.count(F.lit(1)).alias("records")))
