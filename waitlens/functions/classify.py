@@ -13,10 +13,9 @@ from pyspark.sql import Column, functions as F
 GPU, ONE_P, MPI, OMP = "GPU", "1-p", "MPI", "OMP"
 CLASSES = [GPU, MPI, OMP, ONE_P]
 
-# Report names of the classes: the monthly report calls the one-processor class 'OneP',
-# the overview page calls it '1-P'.
+# Report names of the classes: the monthly report calls the one-processor class 'OneP'
+# (the overview page calls it '1-P', see overview_class).
 REPORT_CLASS = {GPU: "GPU", MPI: "MPI", OMP: "OMP", ONE_P: "OneP"}
-OVERVIEW_CLASS = {GPU: "GPU", MPI: "MPI", OMP: "OMP", ONE_P: "1-P"}
 
 # Substrings of granted_pe that make a multi-core job an MPI job.
 MPI_PE_MARKERS = ["tasks_per_node", "mpi_", "mpi128"]

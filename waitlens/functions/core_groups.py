@@ -48,8 +48,3 @@ def in_chosen_groups(slots: Column, groups: Column) -> Column:
     for label, lo, hi in CORE_GROUPS:
         cond = cond | (F.array_contains(groups, F.lit(label)) & slots.between(lo, hi))
     return F.coalesce(cond, F.lit(False))
-
-
-def group_table_rows() -> list[tuple[str, int, int, int]]:
-    """(cpu_group, group_order, lo, hi) for every fixed group."""
-    return [(label, pos, lo, hi) for pos, (label, lo, hi) in enumerate(CORE_GROUPS, start=1)]

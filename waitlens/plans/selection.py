@@ -83,12 +83,6 @@ def periods(waits: DataFrame) -> DataFrame:
     return waits.where(F.col("month_num").isNotNull()).select(*PERIOD).distinct()
 
 
-def report_grid(waits: DataFrame, pages: Sequence[str] = PAGES,
-                modes: Sequence[str] = MODES) -> DataFrame:
-    """Every (year, month_num) of W times every page and mode, including empty selections."""
-    return report_grid_of(periods(waits), pages, modes)
-
-
 def report_grid_of(months: DataFrame, pages: Sequence[str] = PAGES,
                    modes: Sequence[str] = MODES) -> DataFrame:
     """Every distinct (year, month_num) of `months` times every page and mode."""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waitlens.functions import classify
-from waitlens.plans.ingest import malformed_reason
 from waitlens.streaming.ingest import accounting_stream
 
 
