@@ -48,7 +48,12 @@ def first_job_candidates(rows: DataFrame, group_cols: Sequence[str], tie_cols: S
     group_cols = list(group_cols)
     tie_cols = list(tie_cols)
     carried = group_cols + [end] + tie_cols
-    distinct = rows.groupBy(*carried).agg(F.count(F.lit(1)).alias("copies"))
+    # Stating up front that the join keys are never null keeps both uses of `distinct`
+    # identical after filter inference, so its shuffle is computed once and reused.
+    keys_present = F.lit(True)
+    for c in group_cols + [end]:
+        keys_present = keys_present & F.col(c).isNotNull()
+    distinct = rows.where(keys_present).groupBy(*carried).agg(F.count(F.lit(1)).alias("copies"))
 
     key = F.struct(*[F.col(c) for c in tie_cols])
     ends = distinct.groupBy(*group_cols, end).agg(F.min(key).alias("_lead"))
