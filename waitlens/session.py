@@ -7,18 +7,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "waitlens", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "waitlens", shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library assumes: UTC time, adaptive execution on.
 
-    On a cluster, pass the cluster's master and a shuffle partition count sized so that one
-    partition is around 128-256 MB of shuffled data; adaptive execution then coalesces small
-    partitions and splits skewed join partitions at run time. `driver_memory` matters in
-    local mode, where the driver also runs the tasks.
+    The master and the shuffle partition count come from spark-submit and the cluster's
+    configuration unless given (for example "local[8]" and 8 on one machine). On a cluster the
+    partition count should make one shuffle partition around 128-256 MB; adaptive execution
+    then coalesces small partitions and splits skewed join partitions at run time.
+    `driver_memory` matters in local mode, where the driver also runs the tasks.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
