@@ -31,14 +31,16 @@ def free_name(frame: DataFrame, wanted: str) -> str:
 
 
 def with_arrow_column(frame: DataFrame, name: str, kind: str,
-                      compute: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+                      compute: Callable[[pa.RecordBatch], pa.Array], most_bytes: int | None = None) -> DataFrame:
     """All columns of the frame and one more, which `compute` makes from each Arrow batch.
 
-    `kind` is the new column's SQL type.
+    `kind` is the new column's SQL type. With `most_bytes`, larger batches are computed in slices.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, compute(batch)], [*batch.schema.names, name])
+            step = max(1, int(batch.num_rows * min(1, (most_bytes or batch.nbytes) / max(1, batch.nbytes))))
+            for part in (batch.slice(at, step) for at in range(0, batch.num_rows, step)):
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(part)], [*part.schema.names, name])
 
     added = StructType.fromDDL(f"{name} {kind}").fields
     return frame.mapInArrow(run, StructType([*frame.schema.fields, *added]))

@@ -9,6 +9,8 @@ from waitlens.llm.decontaminate import find_leaks
 from waitlens.llm.embedding_links import link_embeddings
 from waitlens.llm.kd_shards import assign_shards
 from waitlens.llm.passages import factor_documents
+from waitlens.llm.pieces import decode_pieces, encode_pieces, piece_model
+from waitlens.llm.quality import GOOD_SCORE, fit_quality_model, score_quality
 from waitlens.llm.repeated_bytes import cut_repeated_bytes
 from waitlens.llm.simhash import near_duplicates
 from waitlens.llm.url_rules import judge_urls
@@ -67,6 +69,28 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(F.col(name)["kept"], 256).alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document; a fifth of all ids is never learnt from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality_model(documents, _table(spark, folder, "labels"), ~held_out)
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score",
+                                                  (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its encoding, whether it decodes to the text again, and two sampled segmentations."""
+    model = piece_model()
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).select(
+        "doc_id", "text", F.col("pieces.ids").alias("ids"), "pieces.samples")
+    samples = F.transform("samples", lambda x: F.struct(
+        F.size(x["ids"]).alias("n_pieces"), F.xxhash64(x["ids"]).alias("ids_hash"), x["log_probability"].alias("log_probability"),
+        x["inclusion"].alias("inclusion")))
+    return decode_pieces(encoded, model, "ids").select(
+        "doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), samples.alias("samples"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard of near-equal bytes and a slot in it for every document."""
     dimensions = {"length": F.log1p(F.octet_length("text")), "language": F.crc32("lang"), "source": F.crc32("source")}
