@@ -24,6 +24,12 @@ def test_exact_sample_sizes_and_partition_independence(spark):
     assert a.join(df, ["g", "v", "i"], "left_anti").count() == 0
 
 
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    copies = spark.range(0, 5000).select(F.lit(1).alias("g"), (F.col("id") % 100).alias("v"))
+    drawn = sample_per_group(copies, ["g"], 500, 42)
+    assert drawn.count() == 500 and drawn.select("v").distinct().count() >= 95
+
+
 def test_sample_capped_and_outliers(spark, mid_dir):
     t = read_tables(spark, mid_dir)
     w = publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits)

@@ -20,6 +20,15 @@ def test_yearly_csvs_skip_missing_years(spark, small_dir, scratch_dir):
     assert got == {2022: 50, 2024: 50}
 
 
+def test_yearly_csvs_with_the_same_file_name(spark, small_dir, scratch_dir):
+    t = read_tables(spark, small_dir)
+    w = publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits)
+    for year, rows in ((2022, 20), (2023, 30)):
+        publish.write_waits_csv(w.limit(rows), f"{scratch_dir}/{year}/waits.csv")
+    df, _ = read_yearly_wait_csvs(spark, lambda y: f"file:{scratch_dir}/{y}/waits.csv", 2022, 2023)
+    assert {r["src_year"]: r["count"] for r in df.groupBy("src_year").count().collect()} == {2022: 20, 2023: 30}
+
+
 def test_accounting_from_feather(spark, small_dir, scratch_dir):
     raw = read_tables(spark, small_dir).acct_records
     write_feather(raw.drop("acct_year").where("acct_year = 2025"), f"{scratch_dir}/acct")

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from tests.rows import acct_frame, acct_row, queue_frame
+from waitlens.cli import report_lines
 from waitlens.plans import publish, refresh
 from waitlens.sources.feather import read_feather, write_feather
+from waitlens.sources.paths import partition_values
 from waitlens.sources.readers import read_queue_info_csv, read_tables
 
 
@@ -58,13 +60,33 @@ def test_refresh_replaces_only_its_year(spark, scratch_dir):
     assert unchanged.count() == 2
 
 
-def test_published_files_per_partition(spark, small_dir, scratch_dir):
+def test_small_partitions_get_one_file_each(spark, small_dir, scratch_dir):
     t = read_tables(spark, small_dir)
     root = f"{scratch_dir}/pub"
-    publish.write_published(publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits), root,
-                            files_per_partition=2)
+    publish.write_published(publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits), root)
     for dirpath, _, files in os.walk(root):
         if "job_class=" in dirpath:
-            assert len([f for f in files if f.endswith(".parquet")]) <= 2
+            assert len([f for f in files if f.endswith(".parquet")]) == 1
     back = publish.read_published(spark, root)
     assert back.count() == publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits).count()
+
+
+def test_refreshing_twice_exports_into_the_same_folder(spark, small_dir, scratch_dir):
+    t = read_tables(spark, small_dir)
+    root, exports = f"file:{scratch_dir}/published", f"file:{scratch_dir}/exports"
+    os.makedirs(f"{scratch_dir}/published/_temporary/0")  # what a first publish leaves when it is stopped
+    whole = publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits)
+    expected = sorted(map(str, whole.collect()))
+    assert whole.where("year = 2025").count() > 0
+    for _ in range(2):
+        table = refresh.scheduled_refresh(spark, t.acct_records, t.queue_info, t.legacy_waits, root, exports, year=2025)
+        assert sorted(map(str, table.collect())) == expected
+        assert read_feather(spark, f"{exports}/feather").where("export = 'ALL'").count() == len(expected)
+    assert partition_values(spark, root, "year") == sorted({r.year for r in whole.collect()})
+    assert len(report_lines(spark, root, 2025, 3)) > 0
+
+
+def test_missing_years_are_years_without_input(spark):
+    raw = acct_frame(spark, [acct_row(1, "a", 100, 90, 200, acct_year=2016)])  # gives no wait
+    legacy = spark.createDataFrame([(2014,)], "src_year int")
+    assert sorted(r.year for r in publish.missing_years(raw, legacy).collect()) == [2013, 2015]

@@ -24,7 +24,7 @@ def report_lines(spark, root: str, year: int, month_num: int) -> list[str]:
     year_dir = f"{root.rstrip('/')}/year={year}"
     lines = []
     for cls in classify.CLASSES:
-        if not path_exists(f"{year_dir}/job_class={cls}"):
+        if not path_exists(spark, f"{year_dir}/job_class={cls}"):
             continue
         r = rows.get(classify.REPORT_CLASS[cls])
         if r is None or r["jobs"] == 0:

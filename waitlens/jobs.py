@@ -273,3 +273,11 @@ def request_core_group_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_job_flag_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_job_flag_revisions(read_tables(spark, folder).acct_records)
+
+
+def daily_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.daily_box_outliers(_waits(spark, folder))
+
+
+def first_vs_later_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.first_vs_later_waits(read_tables(spark, folder).acct_records)

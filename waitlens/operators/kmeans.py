@@ -21,16 +21,16 @@ def _nearest(centres: list[tuple[float, float]], x: Column, y: Column) -> Column
     return best
 
 
-def lloyd(features: DataFrame, key: str, x: str, y: str, centres: list[tuple[float, float]],
-          max_iterations: int = 100) -> tuple[DataFrame, list[tuple[float, float]]]:
+def lloyd(features: DataFrame, key: str, x: str, y: str, centres: list[tuple[float, float]]) -> tuple[DataFrame, list[tuple[float, float]]]:
     """Iterate assignment and mean updates until no assignment changes.
 
+    The features are read once per iteration, so they should come from a stored table.
+
     Returns the features with an `_assign` column and the final centres; a centre without
     members stays where it is.
     """
-    features = features.cache()
     assigned = features.withColumn("_assign", _nearest(centres, F.col(x), F.col(y)))
-    for _ in range(max_iterations):
+    while True:
         means = {r["_assign"]: (r["mx"], r["my"]) for r in
                  assigned.groupBy("_assign").agg(F.avg(x).alias("mx"), F.avg(y).alias("my")).collect()}
         centres = [means.get(i, c) for i, c in enumerate(centres)]
@@ -39,5 +39,4 @@ def lloyd(features: DataFrame, key: str, x: str, y: str, centres: list[tuple[flo
                    .where(F.col("_old") != F.col("_assign")).limit(1).count())
         assigned = current
         if changed == 0:
-            break
-    return assigned, centres
+            return assigned, centres

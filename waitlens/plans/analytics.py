@@ -173,6 +173,26 @@ def first_job_share(raw: DataFrame) -> DataFrame:
                          (first_jobs / F.col("examined")).alias("share"))
 
 
+def first_vs_later_waits(raw: DataFrame) -> DataFrame:
+    """Per submit month and class, counts and exact median waits of first jobs and of all others.
+
+    First jobs are taken off the counts per wait of all examined records, so rows are never
+    matched one by one.
+    """
+    wait = F.col("ux_start_time") - F.col("ux_submission_time")
+    every = extract.examined_records(ingest_accounting_records(raw)).where(wait >= 0).select(
+        F.year("submit_date").cast("int").alias("year"), F.month("submit_date").cast("int").alias("month_num"),
+        "job_class", wait.cast("long").alias("wait"), F.lit(0).alias("first"))
+    firsts = emitted_first_jobs(raw).select(*MONTH_CLASS, F.col("first_job_waiting_time").alias("wait"), F.lit(1).alias("first"))
+    counts = every.union(firsts).groupBy(*MONTH_CLASS, "wait").agg(
+        F.sum("first").alias("firsts"), F.sum(F.when(F.col("first") == 1, -1).otherwise(1)).alias("laters"))
+    medians = counts.groupBy(*MONTH_CLASS).agg(
+        F.sum("firsts").alias("first_jobs"), F.percentile("wait", 0.5, F.col("firsts")).alias("first_median"),
+        F.sum("laters").alias("later_jobs"), F.percentile("wait", 0.5, F.col("laters")).alias("later_median"))
+    ratio = F.when(F.col("first_median") > 0, F.col("later_median") / F.col("first_median"))
+    return medians.select("*", ratio.alias("ratio"))
+
+
 def wait_by_requested_runtime(raw: DataFrame) -> DataFrame:
     """Exact median wait per year, class and requested run-time band."""
     rows = emitted_first_jobs(raw).withColumn(
@@ -261,21 +281,26 @@ def first_job_flag_revisions(raw: DataFrame) -> DataFrame:
         in_tie.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_tie_pos", F.row_number().over(in_tie)))
     points = distinct.groupBy(*extract.GROUP, end).agg(F.min("logged_at").alias("_logged"))
-    prev_end = points.select(*extract.GROUP, end, F.lag(end).over(
-        Window.partitionBy(*extract.GROUP).orderBy(end)).alias("_prev_distinct"))
+    by_end = Window.partitionBy(*extract.GROUP).orderBy(end)
+    prev_end = points.select(*extract.GROUP, end, F.lag(end).over(by_end).alias("_prev_distinct"),
+                             F.lag("_logged").over(by_end).alias("_prev_logged"))
     distinct = distinct.join(prev_end, extract.GROUP + [end])
     # Only a record that is not a first job in the final decision can be revised: its
     # largest earlier end (its own end unless it leads its tie) reaches its submit time.
     final_prev = F.when(F.col("_tie_pos") == 1, F.col("_prev_distinct")).otherwise(F.col(end))
     distinct = distinct.withColumn("_not_first", F.coalesce(final_prev >= F.col("ux_submission_time"), F.lit(False)))
-    probes = (distinct.where((F.col("ux_submission_time") > 0) & F.col("_not_first"))
+    # If the previous end alone rules the record out and was logged in time, nothing was revised.
+    distinct = distinct.withColumn("_settled", F.coalesce(
+        (F.col("_prev_distinct") >= F.col("ux_submission_time")) & (F.col("_prev_logged") <= F.col("logged_at")), F.lit(False)))
+    probes = (distinct.where((F.col("ux_submission_time") > 0) & F.col("_not_first") & ~F.col("_settled"))
               .withColumn("_lo", F.col("ux_submission_time")).withColumn("_hi", F.col(end) - 1))
+    points = points.join(probes.select(*extract.GROUP).distinct(), extract.GROUP, "left_semi")
     minima = range_minimum(probes, points, extract.GROUP, cols, "_lo", "_hi", end, "_logged")
     cond = [distinct[c].eqNullSafe(minima[c]) for c in cols]
     joined = distinct.join(minima, cond, "left").select(distinct["*"], minima["range_min"])
     same_end = F.when(F.col(end) >= F.col("ux_submission_time"), F.col("_tie_min"))
     earliest = F.least(F.col("range_min"), same_end)
-    revised = ((F.col("ux_submission_time") > 0) & F.col("_not_first") & earliest.isNotNull()
+    revised = ((F.col("ux_submission_time") > 0) & F.col("_not_first") & ~F.col("_settled") & earliest.isNotNull()
                & (earliest > F.col("logged_at")))
     return joined.groupBy("acct_year", "job_class").agg(
         F.sum("copies").cast("long").alias("examined"),

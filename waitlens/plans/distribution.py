@@ -65,21 +65,36 @@ def iqr_outliers(waits: DataFrame) -> DataFrame:
                           (F.col("_q3") / F.lit(3600.0)).alias("q3"))
 
 
-def box_stats_by_day(waits: DataFrame) -> DataFrame:
-    """Overview box-plot figures per real day, in minutes when the month's largest wait is at
-    most 5400 s and in hours otherwise."""
+def _daily_rows(waits: DataFrame) -> DataFrame:
+    """Overview rows of real days with their month's unit: minutes when its largest wait is at
+    most 5400 s, hours otherwise."""
     rows = S.tag_selections(waits, ["overview"], ["all"])
     rows = rows.where(calendar.real_date(F.col("year"), F.col("month_num"), F.col("day")).isNotNull())
     peak = rows.groupBy("year", "month_num").agg(F.max(WAIT).alias("_max"))
     rows = rows.join(peak, ["year", "month_num"])
     unit = F.when(F.col("_max") <= 5400, F.lit("min")).otherwise(F.lit("hour"))
-    rows = rows.withColumn("unit", unit)
+    return rows.withColumn("unit", unit)
+
+
+def box_stats_by_day(waits: DataFrame) -> DataFrame:
+    """Overview box-plot figures per real day, in the month's unit."""
+    rows = _daily_rows(waits)
     divisor = F.when(F.col("unit") == "min", F.lit(60.0)).otherwise(F.lit(3600.0))
     stats = box_stats(rows, ["year", "month_num", "day", "unit"], WAIT, divisor)
     return stats.select("year", "month_num", "day", "unit", "q1", "median", "q3", "whisker_lo",
                         "whisker_hi", "outliers", "jobs")
 
 
+def daily_box_outliers(waits: DataFrame) -> DataFrame:
+    """The single jobs beyond the whiskers of the overview's daily box plot, in the month's unit."""
+    rows = _daily_rows(waits)
+    day = ["year", "month_num", "day"]
+    fenced = rows.join(quartiles(rows, day, WAIT), day)
+    outside = (F.col(WAIT) < F.col("_lo_fence")) | (F.col(WAIT) > F.col("_hi_fence"))
+    divisor = F.when(F.col("unit") == "min", F.lit(60.0)).otherwise(F.lit(3600.0))
+    return fenced.where(outside).select(*day, "job_number", "unit", (F.col(WAIT) / divisor).alias("wait_display"))
+
+
 def box_stats_by_core_bin(waits: DataFrame) -> DataFrame:
     """MPI box-plot figures in hours per equal-width core bin."""
     rows = mpi_rows_with_bins(waits)
@@ -126,8 +141,7 @@ def wait_histogram_log_bins(waits: DataFrame) -> DataFrame:
         bin_expr = F.when(cond, F.lit(b)) if bin_expr is None else bin_expr.when(cond, F.lit(b))
         label_expr = (F.when(cond, F.lit(label)) if label_expr is None
                       else label_expr.when(cond, F.lit(label)))
-    counted = (waits.where(F.col("job_class").isNotNull())
-               .groupBy("year", "job_class", bin_expr.alias("bin"), label_expr.alias("bin_label"))
+    counted = (waits.groupBy("year", "job_class", bin_expr.alias("bin"), label_expr.alias("bin_label"))
                .agg(F.count(F.lit(1)).alias("jobs")))
     total = F.sum("jobs").over(Window.partitionBy("year", "job_class"))
     return counted.select("year", "job_class", F.col("bin").cast("int").alias("bin"), "bin_label",

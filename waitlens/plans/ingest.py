@@ -46,12 +46,10 @@ def quarantine_counts(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def write_clean_records(clean: DataFrame, path: str, files_per_year: int = 64) -> None:
-    """Write well-formed records partitioned by accounting year, replacing what is there;
-    rows are spread over (year, salt) first so each year folder gets about `files_per_year`
-    files."""
-    salt = F.pmod(F.xxhash64("job_number", "task_number", "owner", "logged_at"), F.lit(files_per_year))
-    clean.repartition("acct_year", salt).write.mode("overwrite").partitionBy("acct_year").parquet(path)
+def write_clean_records(clean: DataFrame, path: str) -> None:
+    """Write well-formed records partitioned by accounting year, replacing what is there; Spark
+    splits the years by their measured size."""
+    clean.hint("rebalance", "acct_year").write.mode("overwrite").partitionBy("acct_year").parquet(path)
 
 
 def write_quarantine(raw: DataFrame, path: str) -> None:

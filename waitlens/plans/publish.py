@@ -58,22 +58,21 @@ def published_waits(raw: DataFrame, queue_info: DataFrame, legacy: DataFrame) ->
     return clean_waits(extracted.unionByName(old)).select(*WAITS_COLUMNS)
 
 
-def missing_years(waits: DataFrame, first_year: int = FIRST_HISTORY_YEAR) -> DataFrame:
-    """Years from `first_year` to the latest year of W that have no rows (reported, skipped)."""
-    bounds = waits.agg(F.max("year").alias("hi"))
+def missing_years(raw: DataFrame, legacy: DataFrame, first_year: int = FIRST_HISTORY_YEAR) -> DataFrame:
+    """Years from `first_year` to the latest year that has input, for which there is no input."""
+    years = raw.select(F.col("acct_year").alias("year")).union(legacy.select("src_year")).distinct()
+    bounds = years.agg(F.max("year").alias("hi")).where(F.col("hi") >= first_year)
     every = bounds.select(F.explode(F.sequence(F.lit(first_year), F.col("hi"))).alias("year"))
-    return every.join(waits.select("year").distinct(), "year", "left_anti")
+    return every.join(years, "year", "left_anti")
 
 
-def write_published(waits: DataFrame, root: str, files_per_partition: int = 8) -> None:
+def write_published(waits: DataFrame, root: str) -> None:
     """Write W partitioned by year and job class, replacing the whole table.
 
-    Rows are first spread over (year, class, salt) with a salt of `files_per_partition`
-    values, so each partition folder gets about that many files however many tasks produced
-    W, and a class holding most rows is still written by several tasks.
+    Rows are gathered per (year, class), and Spark splits what is large by its measured size, so
+    small classes get one file and large ones as many tasks and files as they need.
     """
-    salt = F.pmod(F.xxhash64("job_number", "first_job_waiting_time", "day"), F.lit(files_per_partition))
-    (waits.repartition("year", "job_class", salt)
+    (waits.hint("rebalance", "year", "job_class")
      .write.mode("overwrite").partitionBy("year", "job_class").parquet(root))
 
 
@@ -136,7 +135,7 @@ def publish(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, legacy:
     waits = published_waits(raw, queue_info, legacy)
     write_published(waits, root)
     published = read_published(spark, root)
-    report = {"missing_years": sorted(r["year"] for r in missing_years(published).collect())}
+    report = {"missing_years": sorted(r["year"] for r in missing_years(raw, legacy).collect())}
     if export_root:
         report["exports"] = write_exports(published, export_root)
     return report

@@ -36,7 +36,8 @@ def scheduled_refresh(spark: SparkSession, raw: DataFrame, queue_info: DataFrame
                       legacy: DataFrame, root: str, export_root: str | None = None,
                       year: int | None = None) -> DataFrame:
     """The scheduled job: publish W if it has never been published, then refresh the latest
-    accounting year (or `year`) and re-export the class files."""
-    if not path_exists(root):
+    accounting year (or `year`) and re-export the class files. A first publish that was
+    stopped part way has left no success marker and is done again."""
+    if not path_exists(spark, f"{root.rstrip('/')}/_SUCCESS"):
         publish.write_published(publish.published_waits(raw, queue_info, legacy), root)
     return refresh_year(spark, raw, queue_info, root, year, export_root)

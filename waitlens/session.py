@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "waitlens", shuffle_partitions: int | None = None,
@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate output, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/waitlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written once as Parquet under the shared checkpoint folder and read back.
+
+    This cuts the lineage, and the table outlives any executor. Every call takes a new folder.
+    """
+    path = work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -2,8 +2,10 @@
 
 Spark has no Feather format of its own. Writing uses `mapInArrow`: every task streams its
 Arrow record batches into its own file, so nothing passes through the driver, and a retried
-task rewrites the same file name. Reading is a Python data source with one input partition
-per file; `k=v` folder names become string partition columns, as in Hive-style layouts.
+task rewrites the same file name. Every write goes to a folder of its own under the given one; a
+small file there names the latest complete write, which is the one that readers see. Reading is a
+Python data source with one input partition per range of record batches; `k=v` folder names
+become string partition columns, as in Hive-style layouts.
 """
 
 from __future__ import annotations
@@ -20,26 +22,40 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+CURRENT = "_current"
+BATCHES_PER_TASK = 16
+
+
 def _filesystem(root: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + root[5:].lstrip("/")
+    if "://" not in root:
+        return fs.LocalFileSystem(), root
+    return fs.FileSystem.from_uri("s3" + root[3:] if root.startswith("s3a:") else root)
 
 
 def write_feather(df: DataFrame, root: str, partition_col: str | None = None) -> None:
     """Write `df` as Feather files under `root`, one file per task and partition value.
 
-    `root` must be a new folder for this write: files of an earlier write are not removed.
+    The new files replace those of an earlier write for readers once all are complete. Earlier
+    files stay on disk until their owner removes them.
     """
+    from waitlens.sources.paths import qualified
+
     run_tag = uuid.uuid4().hex[:12]
+    top = qualified(df.sparkSession, root)
+    root = f"{top}/run-{run_tag}"
     data_cols = [c for c in df.columns if c != partition_col]
 
     def write_task(batches):
         import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         filesystem, base = _filesystem(root)
-        pid = TaskContext.get().partitionId()
+        pid, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         writers: dict = {}
         try:
             for batch in batches:
@@ -47,17 +63,17 @@ def write_feather(df: DataFrame, root: str, partition_col: str | None = None) ->
                 if partition_col is None:
                     groups = {None: table}
                 else:
-                    keys = table.column(partition_col).to_pylist()
+                    keys = table.column(partition_col)
                     groups = {}
-                    for value in dict.fromkeys(keys):
-                        mask = pa.array([k == value for k in keys])
-                        groups[value] = table.filter(mask).drop_columns([partition_col])
+                    for value in pc.unique(keys):
+                        mask = pc.equal(keys, value) if value.is_valid else pc.is_null(keys)
+                        groups[value.as_py()] = table.filter(mask).drop_columns([partition_col])
                 for value, part in groups.items():
                     if value not in writers:
                         folder = base if value is None else f"{base}/{partition_col}={value}"
                         filesystem.create_dir(folder, recursive=True)
                         final = f"{folder}/part-{pid:05d}-{run_tag}.feather"
-                        tmp = f"{folder}/.part-{pid:05d}-{run_tag}.feather.tmp"
+                        tmp = f"{folder}/.part-{pid:05d}-{attempt}.feather.tmp"
                         sink = filesystem.open_output_stream(tmp)
                         options = pa.ipc.IpcWriteOptions(compression="zstd")
                         writers[value] = (pa.ipc.new_file(sink, part.schema, options=options),
@@ -66,10 +82,11 @@ def write_feather(df: DataFrame, root: str, partition_col: str | None = None) ->
                     writer.write_table(part)
                     count[0] += part.num_rows
         finally:
-            for writer, sink, tmp, final, _ in writers.values():
+            for writer, sink, *_ in writers.values():
                 writer.close()
                 sink.close()
-                filesystem.move(tmp, final)
+        for _, _, tmp, final, _ in writers.values():
+            filesystem.move(tmp, final)
         rows = [(str(v) if v is not None else "", n[0]) for v, (_, _, _, _, n) in writers.items()]
         yield pa.RecordBatch.from_pylist([{"value": v, "rows": n} for v, n in rows],
                                          schema=pa.schema([("value", pa.string()), ("rows", pa.int64())]))
@@ -77,6 +94,10 @@ def write_feather(df: DataFrame, root: str, partition_col: str | None = None) ->
     written = df.select(*data_cols, *([partition_col] if partition_col else [])).mapInArrow(
         write_task, "value string, rows long")
     written.count()
+    filesystem, base = _filesystem(top)
+    filesystem.create_dir(f"{base}/run-{run_tag}", recursive=True)
+    with filesystem.open_output_stream(f"{base}/{CURRENT}") as out:
+        out.write(f"run-{run_tag}".encode())
 
 
 class FeatherDataSource(DataSource):
@@ -91,6 +112,9 @@ class FeatherDataSource(DataSource):
 
         root = self.options.get("path")
         filesystem, base = _filesystem(root)
+        if filesystem.get_file_info(f"{base}/{CURRENT}").type == fs.FileType.File:
+            with filesystem.open_input_stream(f"{base}/{CURRENT}") as current:
+                base = f"{base.rstrip('/')}/{current.read().decode()}"
         infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
         out = []
         for info in sorted(infos, key=lambda i: i.path):
@@ -124,10 +148,11 @@ class FeatherDataSource(DataSource):
 
 
 class _FilePartition(InputPartition):
-    def __init__(self, path: str, parts: dict[str, str]):
+    def __init__(self, path: str, parts: dict[str, str], first: int, last: int):
         super().__init__(path)
         self.path = path
         self.parts = parts
+        self.batches = (first, last)
 
 
 class _FeatherReader(DataSourceReader):
@@ -137,7 +162,16 @@ class _FeatherReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self):
-        return [_FilePartition(p, parts) for p, parts in self.files]
+        import pyarrow as pa
+
+        filesystem, _ = _filesystem(self.root)
+        found = []
+        for path, parts in self.files:
+            with filesystem.open_input_file(path) as f:
+                count = pa.ipc.open_file(f).num_record_batches
+            found += [_FilePartition(path, parts, i, min(count, i + BATCHES_PER_TASK))
+                      for i in range(0, max(1, count), BATCHES_PER_TASK)]
+        return found
 
     def read(self, partition):
         import pyarrow as pa
@@ -146,7 +180,7 @@ class _FeatherReader(DataSourceReader):
         names = [f.name for f in self.schema.fields]
         with filesystem.open_input_file(partition.path) as f:
             reader = pa.ipc.open_file(f)
-            for i in range(reader.num_record_batches):
+            for i in range(*partition.batches):
                 batch = reader.get_batch(i)
                 for key, value in partition.parts.items():
                     batch = batch.append_column(key, pa.array([value] * batch.num_rows, pa.string()))
@@ -160,5 +194,7 @@ def register(spark: SparkSession) -> None:
 
 def read_feather(spark: SparkSession, root: str) -> DataFrame:
     """Read every Feather file under `root`."""
+    from waitlens.sources.paths import qualified
+
     register(spark)
-    return spark.read.format("feather").load(root)
+    return spark.read.format("feather").load(qualified(spark, root))

@@ -1,33 +1,37 @@
-"""Small file-system lookups on the shared storage (local, HDFS or object stores)."""
+"""Small file-system lookups, through the same Hadoop file systems that Spark reads and writes.
+
+A path without a scheme is on the cluster's default file system, as it is for Spark.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 
-def _filesystem(path: str):
-    from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+def _located(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
-def path_exists(path: str) -> bool:
-    from pyarrow import fs
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, which means the same on every machine."""
+    filesystem, located = _located(spark, path)
+    return filesystem.makeQualified(located).toString()
 
-    filesystem, base = _filesystem(path)
-    return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, located = _located(spark, path)
+    return filesystem.exists(located)
 
-def partition_values(root: str, column: str) -> list[int]:
-    """Integer values of the `column=value` folders directly under `root` (empty if absent)."""
-    from pyarrow import fs
 
-    filesystem, base = _filesystem(root)
-    if filesystem.get_file_info(base).type != fs.FileType.Directory:
+def partition_values(spark: SparkSession, root: str, column: str) -> list[int]:
+    """Integer values of the `column=value` folders directly under `root` (empty if absent)."""
+    filesystem, located = _located(spark, root)
+    if not filesystem.exists(located):
         return []
-    out = []
-    for info in filesystem.get_file_info(fs.FileSelector(base)):
-        name = info.path.rstrip("/").rsplit("/", 1)[-1]
-        if info.type == fs.FileType.Directory and name.startswith(column + "="):
-            value = name.split("=", 1)[1]
-            if value.lstrip("-").isdigit():
-                out.append(int(value))
-    return sorted(out)
+    found = []
+    for status in filesystem.listStatus(located):
+        key, _, value = status.getPath().getName().partition("=")
+        if status.isDirectory() and key == column and value.lstrip("-").isdigit():
+            found.append(int(value))
+    return sorted(found)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.sources import schemas
@@ -96,20 +98,17 @@ def read_yearly_wait_csvs(spark: SparkSession, path_of_year, first_year: int,
                           last_year: int) -> tuple[DataFrame | None, list[int]]:
     """The yearly wait extracts written as CSV, one path per year from `path_of_year(year)`.
 
-    Returns (all present years in one DataFrame with their `src_year`, missing years). The
-    years are read in a single scan; a missing year is reported and skipped.
+    Returns (all present years in one DataFrame with their `src_year`, missing years). A
+    missing year is reported and skipped.
     """
     from pyspark.sql import functions as F
 
     from waitlens.sources.paths import path_exists
 
-    present = {y: path_of_year(y) for y in range(first_year, last_year + 1) if path_exists(path_of_year(y))}
+    present = {y: path_of_year(y) for y in range(first_year, last_year + 1) if path_exists(spark, path_of_year(y))}
     missing = [y for y in range(first_year, last_year + 1) if y not in present]
     if not present:
         return None, missing
-    df = read_yearly_wait_csv(spark, list(present.values()))
-    src_year = F.lit(None).cast("int")
-    for y, p in present.items():
-        name = p.rstrip("/").rsplit("/", 1)[-1]
-        src_year = F.when(F.col("_metadata.file_path").contains(f"/{name}"), F.lit(y)).otherwise(src_year)
-    return df.select(src_year.alias("src_year"), *schemas.EXPORT_COLUMNS), missing
+    years = [read_yearly_wait_csv(spark, [p]).select(F.lit(y).alias("src_year"), *schemas.EXPORT_COLUMNS)
+             for y, p in present.items()]
+    return reduce(DataFrame.unionAll, years), missing

@@ -119,12 +119,12 @@ def start_first_job_waits(spark: SparkSession, source_dir: str, queue_info: Data
         # Years to rebuild depend only on this batch, so a replayed batch rebuilds the same
         # ones: its accounting years, and the years of legacy rows those accounting years
         # replace; the first batch also builds every legacy year.
-        seen = partition_values(store_dir, "acct_year")
+        seen = partition_values(spark, store_dir, "acct_year")
         batch_years = sorted({y for y, _ in parts})
         years = set(batch_years)
         years |= {r["year"] for r in legacy_clean.where(F.col("src_year").isin(*batch_years))
                   .select("year").distinct().collect()}
-        if batch_id == 0 or not path_exists(report_dir):
+        if batch_id == 0 or not path_exists(spark, report_dir):
             years |= {r["year"] for r in legacy_clean.select("year").distinct().collect()}
         waits = read_stream_waits(spark, waits_dir)
         _years_report(waits, legacy_clean, seen, sorted(years)).write.mode("overwrite").options(
