@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm.decontaminate import remove_contaminated
-from waitlens.llm.frames import free_name, stored
+from waitlens.llm.frames import free_name
 from waitlens.llm.passages import remove_repeated_passages
 from waitlens.llm.pieces import encode_pieces, piece_model
 from waitlens.llm.quality import GOOD_SCORE, fit_quality_model, score_quality
 from waitlens.llm.simhash import drop_near_duplicates
+from waitlens.session import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

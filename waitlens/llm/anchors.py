@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm import hashing
-from waitlens.llm.frames import as_bytes, free_name, stored
+from waitlens.llm.frames import as_bytes, free_name
+from waitlens.session import stored
 
 #: Differing blocks under one anchor that one task compares; larger groups are split by window hash.
 GROUP_SHARE = 20_000

@@ -1,4 +1,4 @@
-"""Small helpers shared by the text operators: stored stages, free column names, Arrow columns."""
+"""Small helpers shared by the text operators: free column names, Arrow columns."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from waitlens.session import work_dir
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written once as Parquet under the shared checkpoint folder and read back.
-
-    This cuts the lineage, and the table outlives any executor. Every call takes a new folder.
-    """
-    spark = frame.sparkSession
-    path = work_dir(spark, name)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
 
 def free_name(frame: DataFrame, wanted: str) -> str:
     """`wanted`, with underscores appended until no column of the frame has that name."""
