@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from waitlens.llm import hashing
 from waitlens.llm.frames import as_bytes, with_arrow_column
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 2 << 20
 #: Regions below e**-60 of all paths vanish in the rounding of the sums they belong to.
 NEGLIGIBLE = 60.0
 WORD = re.compile(rb" +[^ ]*|[^ ]+")
@@ -300,4 +300,4 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str, name: str = "decod
         texts = [b"".join([pieces[i] for i in flat[a:b]])[1:].decode(errors="replace") for a, b in zip([0, *ends], ends)]
         return pa.array([text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())], pa.string())
 
-    return with_arrow_column(encoded, name, "string", decode, BATCH_BYTES * 4)
+    return with_arrow_column(encoded, name, "string", decode, BATCH_BYTES)
