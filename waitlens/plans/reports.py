@@ -192,7 +192,8 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
 
     `rows` are selection rows with `queue_key` and a `page` column; `others` is the exact
     median over the rows of the remaining queues (a median of rows, not of medians) and is
-    present only when a report has more than k queues. Output keeps `_median2` (twice the
+    present only when a report has more than k queues. A real queue of that name then shares
+    the bar, whatever its rank. Output keeps `_median2` (twice the
     median in seconds) for exact display rounding.
     """
     keys = report_keys + ["queue_key"]
@@ -205,9 +206,12 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
                   else k_expr.when(F.col("page") == page, F.lit(k)))
     rank = Window.partitionBy(*report_keys).orderBy(F.desc("_median2"), "queue_key")
     ranked = (groups.withColumn("_rank", F.row_number().over(rank))
+              .withColumn("_queues", F.count(F.lit(1)).over(Window.partitionBy(*report_keys)))
               .withColumn("_k", k_expr))
-    top = ranked.where(F.col("_rank") <= F.col("_k")).select(*keys, "_median2", "jobs")
-    rest_keys = ranked.where(F.col("_rank") > F.col("_k")).select(*keys)
+    folded = (F.col("_rank") > F.col("_k")) | (
+        (F.col("queue_key") == "others") & (F.col("_queues") > F.col("_k")))
+    top = ranked.where(~folded).select(*keys, "_median2", "jobs")
+    rest_keys = ranked.where(folded).select(*keys)
     rest = (rows.join(rest_keys, keys, "left_semi")
             .groupBy(*report_keys).agg(
                 twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
