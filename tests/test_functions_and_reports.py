@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from waitlens.functions import calendar
-from waitlens.functions.core_groups import core_group_label, in_chosen_groups
+from waitlens.functions.core_groups import core_group_label, core_groups_of
 from waitlens.functions.runtime import requested_runtime_seconds, runtime_band
 from waitlens.functions.text import minutes_text, seconds_text
 from waitlens.plans import distribution, reports
@@ -90,7 +90,7 @@ def test_core_groups(spark):
     df = spark.createDataFrame([(7,), (30,), (40,), (28,)], "slots int")
     got = {r["slots"]: (r["g"], r["kept"]) for r in df.select(
         "slots", core_group_label(F.col("slots")).alias("g"),
-        in_chosen_groups(F.col("slots"), F.array(F.lit("6-15"))).alias("kept")).collect()}
+        F.array_contains(core_groups_of(F.col("slots")), "6-15").alias("kept")).collect()}
     assert got[7] == ("5-8", True) and got[30] == ("other", False) and got[28] == ("28", False)
 
 

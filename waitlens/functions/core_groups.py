@@ -41,10 +41,8 @@ def in_any_group(slots: Column) -> Column:
     return cond
 
 
-def in_chosen_groups(slots: Column, groups: Column) -> Column:
-    """True when `slots` lies in the union of the ranges of the group labels in the array
-    `groups`; 'other' and unknown labels add nothing, an empty array keeps nothing."""
-    cond = F.lit(False)
-    for label, lo, hi in CORE_GROUPS:
-        cond = cond | (F.array_contains(groups, F.lit(label)) & slots.between(lo, hi))
-    return F.coalesce(cond, F.lit(False))
+def core_groups_of(slots: Column) -> Column:
+    """The labels of all groups whose range holds `slots`."""
+    groups = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+                       for label, lo, hi in CORE_GROUPS])
+    return F.filter(groups, lambda g: slots.between(g["lo"], g["hi"]))["label"]

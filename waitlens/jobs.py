@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.plans import (analytics, approx, distribution, extract, ingest, lookup, models,
+from waitlens.plans import (analytics, approx, distribution, extract, history, ingest, lookup, models,
                             publish, quality, reports, requests)
 from waitlens.sources.readers import read_tables
 
@@ -271,6 +271,11 @@ def request_core_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     return requests.request_core_group_counts(t.report_requests, _waits(spark, folder))
 
 
+def request_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.request_daily_medians(t.report_requests, _waits(spark, folder))
+
+
 def first_job_flag_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_job_flag_revisions(read_tables(spark, folder).acct_records)
 
@@ -281,3 +286,19 @@ def daily_box_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_vs_later_waits(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_vs_later_waits(read_tables(spark, folder).acct_records)
+
+
+def queue_wait_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.queue_wait_trend(_waits(spark, folder))
+
+
+def queue_load_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return history.queue_load_hourly(read_tables(spark, folder).acct_records)
+
+
+def owner_first_job_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.owner_first_job_streaks(read_tables(spark, folder).acct_records)
+
+
+def monthly_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_report_restatements(read_tables(spark, folder).acct_records)

@@ -17,6 +17,11 @@ def exact_percentile(value: str, p) -> Column:
     return F.percentile(F.col(value), p)
 
 
+def weighted_percentile(value: str, p: float, count: str) -> Column:
+    """Exact interpolated percentile of values that each stand for `count` rows."""
+    return F.percentile(F.col(value), F.lit(p), F.col(count))
+
+
 def twice(median: Column) -> Column:
     """Twice a median of integers, as an exact long (a median is a whole or half number)."""
     return F.round(median * 2).cast("long")

@@ -11,6 +11,8 @@ from waitlens.operators.sampling import sample_per_group
 from waitlens.plans import selection as S
 
 WAIT = "first_job_waiting_time"
+#: Daily box plots are in minutes up to this longest wait in seconds, in hours beyond it.
+LONGEST_IN_MINUTES = 5400
 MPI_SEL = ["year", "month_num", "queue_mode"]
 SEED = 42
 
@@ -72,7 +74,7 @@ def _daily_rows(waits: DataFrame) -> DataFrame:
     rows = rows.where(calendar.real_date(F.col("year"), F.col("month_num"), F.col("day")).isNotNull())
     peak = rows.groupBy("year", "month_num").agg(F.max(WAIT).alias("_max"))
     rows = rows.join(peak, ["year", "month_num"])
-    unit = F.when(F.col("_max") <= 5400, F.lit("min")).otherwise(F.lit("hour"))
+    unit = F.when(F.col("_max") <= LONGEST_IN_MINUTES, F.lit("min")).otherwise(F.lit("hour"))
     return rows.withColumn("unit", unit)
 
 

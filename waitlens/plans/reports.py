@@ -14,7 +14,7 @@ from waitlens.functions import calendar, classify
 from waitlens.functions.core_groups import (CORE_GROUPS, core_group_label, core_group_order)
 from waitlens.functions.rounding import decimal_text, round_half_up, scaled_value
 from waitlens.functions.text import minutes_text, seconds_text
-from waitlens.operators.quantiles import exact_percentile, twice
+from waitlens.operators.quantiles import exact_percentile, twice, weighted_percentile
 from waitlens.plans import selection as S
 
 WAIT = "first_job_waiting_time"
@@ -187,19 +187,20 @@ def median_by_queue(waits: DataFrame) -> DataFrame:
                         F.row_number().over(order).cast("int").alias("position"))
 
 
-def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str, int]) -> DataFrame:
+def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str, int],
+                   count: str | None = None) -> DataFrame:
     """The k queues with the highest median plus an 'others' bar per report.
 
     `rows` are selection rows with `queue_key` and a `page` column; `others` is the exact
     median over the rows of the remaining queues (a median of rows, not of medians) and is
     present only when a report has more than k queues. A real queue of that name then shares
-    the bar, whatever its rank. Output keeps `_median2` (twice the
-    median in seconds) for exact display rounding.
+    the bar, whatever its rank. `count` names a column that says for how many rows each one
+    stands. Output keeps `_median2` (twice the median in seconds) for exact display rounding.
     """
+    median = weighted_percentile(WAIT, 0.5, count) if count else exact_percentile(WAIT, 0.5)
+    stats = [twice(median).alias("_median2"), (F.sum(count) if count else F.count(F.lit(1))).alias("jobs")]
     keys = report_keys + ["queue_key"]
-    groups = rows.groupBy(*keys).agg(
-        twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
-        F.count(F.lit(1)).alias("jobs"))
+    groups = rows.groupBy(*keys).agg(*stats)
     k_expr = None
     for page, k in k_by_page.items():
         k_expr = (F.when(F.col("page") == page, F.lit(k)) if k_expr is None
@@ -213,9 +214,7 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
     top = ranked.where(~folded).select(*keys, "_median2", "jobs")
     rest_keys = ranked.where(folded).select(*keys)
     rest = (rows.join(rest_keys, keys, "left_semi")
-            .groupBy(*report_keys).agg(
-                twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
-                F.count(F.lit(1)).alias("jobs"))
+            .groupBy(*report_keys).agg(*stats)
             .withColumn("queue_key", F.lit("others"))
             .select(*keys, "_median2", "jobs"))
     bars = top.unionByName(rest)
