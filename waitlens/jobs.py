@@ -276,6 +276,11 @@ def request_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
     return requests.request_daily_medians(t.report_requests, _waits(spark, folder))
 
 
+def request_overview_charts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return requests.request_overview_charts(t.report_requests, _waits(spark, folder))
+
+
 def first_job_flag_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_job_flag_revisions(read_tables(spark, folder).acct_records)
 
