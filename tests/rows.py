@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from waitlens.sources.schemas import ACCT_COLUMNS, ACCT_RECORDS, QUEUE_INFO
+from waitlens.sources.schemas import ACCT_COLUMNS, ACCT_RECORDS, QUEUE_INFO, WAITS
 
 BASE = 1704844800  # 2024-01-10 00:00:00 UTC
 
@@ -34,3 +34,11 @@ def queue_frame(spark, rows):
     """rows of (line_no, queuename, class_user, class_own)."""
     full = [(n, q, u, o, 1, None, 1, None) for n, q, u, o in rows]
     return spark.createDataFrame(full, QUEUE_INFO)
+
+
+def waits_frame(spark, rows):
+    """rows of dicts with any of the W columns; the rest take defaults (made-up values)."""
+    default = {"job_type": "MPI job q", "class_user": "shared", "class_own": "shared",
+               "first_job_waiting_time": 60, "month": "Jan", "year": 2024, "day": 10,
+               "job_number": 1, "slots": 16, "job_class": "MPI", "qname": "q", "month_num": 1}
+    return spark.createDataFrame([tuple({**default, **r}[f.name] for f in WAITS.fields) for r in rows], WAITS)

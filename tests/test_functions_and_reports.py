@@ -4,20 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.rows import waits_frame
 from waitlens.functions import calendar
 from waitlens.functions.core_groups import core_group_label, core_groups_of
 from waitlens.functions.runtime import requested_runtime_seconds, runtime_band
 from waitlens.functions.text import minutes_text, seconds_text
-from waitlens.plans import distribution, reports
-from waitlens.sources.schemas import WAITS
-
-
-def _waits(spark, rows):
-    """rows of dicts with any of the W columns; the rest take defaults (made-up values)."""
-    default = {"job_type": "MPI job q", "class_user": "shared", "class_own": "shared",
-               "first_job_waiting_time": 60, "month": "Jan", "year": 2024, "day": 10,
-               "job_number": 1, "slots": 16, "job_class": "MPI", "qname": "q", "month_num": 1}
-    return spark.createDataFrame([tuple({**default, **r}[f.name] for f in WAITS.fields) for r in rows], WAITS)
+from waitlens.plans import distribution, models, reports
 
 
 def test_seconds_and_minutes_texts(spark):
@@ -30,51 +22,67 @@ def test_seconds_and_minutes_texts(spark):
 
 
 def test_summary_card_statistics(spark):
-    w = _waits(spark, [{"first_job_waiting_time": s, "job_number": i} for i, s in enumerate([60, 120, 180, 600])])
+    w = waits_frame(spark, [{"first_job_waiting_time": s, "job_number": i} for i, s in enumerate([60, 120, 180, 600])])
     r = reports.wait_summary(w).where("page = 'mpi' and queue_mode = 'all'").first()
     assert (r["jobs"], r["min_minutes"], r["max_minutes"], r["mean_minutes"], r["median_minutes"]) == (4, 1, 10, 4, 2.5)
     empty = reports.wait_summary(w).where("page = 'gpu' and queue_mode = 'all'").first()
     assert empty["jobs"] == 0 and empty["median_minutes"] is None
 
 
+def test_summary_card_texts(spark):
+    w = waits_frame(spark, [{"first_job_waiting_time": s} for s in (-5, 15, 3603, 7200)])
+    cards = reports.wait_summary_text(w)
+    r = cards.where("page = 'mpi' and queue_mode = 'all'").first()
+    assert (r["min_text"], r["max_text"], r["mean_text"], r["median_text"]) == ("0.0 min", "2.0 hours", "45.1 min", "30.2 min")
+    assert cards.where("page = 'gpu' and queue_mode = 'all'").first()["max_text"] == "No data available"
+
+
+def test_forecast_repeats_the_weekday(spark):
+    days = {10: 100, 11: 800, 17: 300}  # Wednesday, Thursday, Wednesday
+    w = waits_frame(spark, [{"day": d, "first_job_waiting_time": s} for d, s in days.items()])
+    got = {str(r["forecast_date"]): r["forecast_median_wait"] for r in models.forecast_daily_median_wait(w).collect()}
+    assert len(got) == 7
+    assert (got["2024-01-18"], got["2024-01-19"], got["2024-01-24"]) == (800, 300, 200)
+
+
 def test_top_queue_others_is_a_median_of_rows(spark):
     rows = [{"qname": "x", "first_job_waiting_time": 6000}]
     rows += [{"qname": "y", "first_job_waiting_time": s * 60} for s in (1, 2, 3)]
     rows += [{"qname": "z", "first_job_waiting_time": 3000}]
     rows += [{"qname": f"e{i}", "first_job_waiting_time": 5000 + i} for i in range(5)]
-    got = {r["queue_key"]: r["median_minutes"] for r in reports.top_queues(_waits(spark, rows))
+    got = {r["queue_key"]: r["median_minutes"] for r in reports.top_queues(waits_frame(spark, rows))
            .where("page = 'mpi' and queue_mode = 'all'").collect()}
     assert "others" in got and got["others"] == 2.5
     assert len(got) == 7
 
 
 def test_display_unit(spark):
-    w = _waits(spark, [{"qname": "a", "first_job_waiting_time": 6000}])
+    w = waits_frame(spark, [{"qname": "a", "first_job_waiting_time": 6000}])
     r = reports.adaptive_report_unit(w).where("page = 'mpi' and queue_mode = 'all'").first()
     assert (r["unit"], r["text"]) == ("min", "100.0 min")
-    w = _waits(spark, [{"qname": "a", "first_job_waiting_time": 6120}])
+    w = waits_frame(spark, [{"qname": "a", "first_job_waiting_time": 6120}])
     r = reports.adaptive_report_unit(w).where("page = 'mpi' and queue_mode = 'all'").first()
     assert (r["unit"], r["text"]) == ("hr", "1.7 hr")
 
 
 def test_wait_range_bounds(spark):
     for mx, expected in [(59, (0, 60, "Seconds")), (60, (0, 2, "Minutes")), (3600, (0, 2, "Hours"))]:
-        w = _waits(spark, [{"first_job_waiting_time": 0}, {"first_job_waiting_time": mx}])
+        w = waits_frame(spark, [{"first_job_waiting_time": 0}, {"first_job_waiting_time": mx}])
         r = reports.wait_range_bounds(w).first()
         assert (r["range_lo"], r["range_hi"], r["unit"]) == expected
 
 
 def test_equal_width_bins(spark):
-    w = _waits(spark, [{"slots": s, "job_number": s} for s in (16, 100, 512)])
+    w = waits_frame(spark, [{"slots": s, "job_number": s} for s in (16, 100, 512)])
     bins = {r["bin_index"]: r["bin_label"] for r in distribution.equal_width_core_bins(w)
             .where("queue_mode = 'all'").collect()}
     assert bins[0] == "16-64" and bins[9] == "457-512"
-    w = _waits(spark, [{"slots": 28}, {"slots": 28}])
+    w = waits_frame(spark, [{"slots": 28}, {"slots": 28}])
     assert [r["bin_label"] for r in distribution.equal_width_core_bins(w).where("queue_mode = 'all'").collect()] == ["28-28"]
 
 
 def test_iqr_outliers(spark):
-    w = _waits(spark, [{"first_job_waiting_time": s * 3600, "job_number": s} for s in (1, 2, 3, 10)])
+    w = waits_frame(spark, [{"first_job_waiting_time": s * 3600, "job_number": s} for s in (1, 2, 3, 10)])
     out = distribution.iqr_outliers(w).where("queue_mode = 'all'").collect()
     assert [r["job_number"] for r in out] == [10]
     assert (out[0]["q1"], out[0]["q3"]) == (1.75, 4.75)
@@ -82,7 +90,7 @@ def test_iqr_outliers(spark):
 
 def test_box_unit_switch(spark):
     for mx, unit in [(5400, "min"), (5401, "hour")]:
-        w = _waits(spark, [{"first_job_waiting_time": 60}, {"first_job_waiting_time": mx}])
+        w = waits_frame(spark, [{"first_job_waiting_time": 60}, {"first_job_waiting_time": mx}])
         assert distribution.box_stats_by_day(w).first()["unit"] == unit
 
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
-from waitlens.cli import report_lines
+from tests.rows import waits_frame
+from waitlens.cli import latest_month, report_table
 from waitlens.plans import ingest, publish, reports
 from waitlens.sources.readers import read_tables
 
@@ -28,11 +27,14 @@ def test_month_report_reads_only_its_partitions(spark, small_dir, scratch_dir):
     assert {r["job_class"] for r in df.collect()} == {"GPU", "MPI", "OMP", "OneP"}
 
 
-def test_cli_skips_missing_class(spark, small_dir, scratch_dir):
-    t = read_tables(spark, small_dir)
-    root = f"{scratch_dir}/pub2"
-    w = publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits).where("job_class <> 'GPU' or year <> 2025")
-    publish.write_published(w, root)
-    lines = report_lines(spark, root, 2025, 3)
-    assert len(lines) == 3 and not any(line.startswith("GPU") for line in lines)
-    assert not os.path.exists(f"{root}/year=2025/job_class=GPU")
+def test_printed_month(spark, scratch_dir):
+    waits = [{"job_class": "MPI", "first_job_waiting_time": s, "month_num": 3, "month": "Mar"} for s in (30, 90, 7200)]
+    publish.write_published(waits_frame(spark, [*waits, {"job_class": "1-p", "year": 2023}]), f"{scratch_dir}/pub")
+    lines = lambda year, month: [r["line"] for r in report_table(spark, f"{scratch_dir}/pub", year, month).orderBy("line_no").collect()]
+    assert latest_month(spark, f"{scratch_dir}/pub") == (2024, 3)
+    head = ["Job Type   Min             Max             Mean            Median          First Waiting Jobs", "-" * 95]
+    nothing = {name: name.ljust(10) + " " + "No data found".ljust(70) for name in ("GPU", "MPI", "OMP", "OneP")}
+    full = "MPI        30.00 sec       2.00 hour       40.67 min       1.50 min        3         "
+    assert lines(2024, 3) == [*head, nothing["GPU"], full, nothing["OMP"], nothing["OneP"]]
+    assert lines(2024, 5) == [*head, *nothing.values()]
+    assert lines(2024, 13) == []

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.rows import acct_frame, acct_row, queue_frame
-from waitlens.cli import report_lines
+from waitlens.cli import report_table
 from waitlens.plans import publish, refresh
 from waitlens.sources.feather import read_feather, write_feather
 from waitlens.sources.paths import partition_values
@@ -83,7 +83,7 @@ def test_refreshing_twice_exports_into_the_same_folder(spark, small_dir, scratch
         assert sorted(map(str, table.collect())) == expected
         assert read_feather(spark, f"{exports}/feather").where("export = 'ALL'").count() == len(expected)
     assert partition_values(spark, root, "year") == sorted({r.year for r in whole.collect()})
-    assert len(report_lines(spark, root, 2025, 3)) > 0
+    assert report_table(spark, root, 2025, 3).count() == 6
 
 
 def test_missing_years_are_years_without_input(spark):

@@ -1,49 +1,46 @@
-"""Command-line monthly report: `python -m waitlens.cli <published root> <year> <month 1-12>`.
+"""Command-line monthly report: `python -m waitlens.cli <published root> [<year> <month 1-12>]`.
 
-Prints one line per class with min, max, mean and median wait written for people, or
-'No data found'; a class whose published partition is missing is skipped.
+Prints a heading and a table with each class's min, max, mean and median wait and its first
+jobs. Without a year and month it takes the latest month that has data.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from waitlens import build_session
-from waitlens.functions import classify
+from waitlens.functions.calendar import MONTHS
 from waitlens.plans import reports
-from waitlens.sources.paths import path_exists
+from waitlens.plans.publish import read_published
 
 
-def report_lines(spark, root: str, year: int, month_num: int) -> list[str]:
-    from waitlens.plans.publish import read_published
+def latest_month(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The latest year and month of the published table; month 0 if it has no data."""
+    latest = reports.latest_period(read_published(spark, root)).first()
+    return latest["latest_year"] or 0, latest["latest_month_num"] or 0
 
-    waits = read_published(spark, root).where((F.col("year") == year) & (F.col("month_num") == month_num))
-    rows = {r["job_class"]: r for r in reports.monthly_class_report_text(waits).collect()}
-    year_dir = f"{root.rstrip('/')}/year={year}"
-    lines = []
-    for cls in classify.CLASSES:
-        if not path_exists(spark, f"{year_dir}/job_class={cls}"):
-            continue
-        r = rows.get(classify.REPORT_CLASS[cls])
-        if r is None or r["jobs"] == 0:
-            lines.append(f"{classify.REPORT_CLASS[cls]:<6} No data found")
-        else:
-            lines.append(f"{classify.REPORT_CLASS[cls]:<6} min {r['min_text']:>12}  max {r['max_text']:>12}  "
-                         f"mean {r['mean_text']:>12}  median {r['median_text']:>12}  jobs {r['jobs']}")
-    return lines
+
+def report_table(spark: SparkSession, root: str, year: int, month_num: int) -> DataFrame:
+    """The table's numbered lines, from that year's published partitions only."""
+    return reports.monthly_report_lines(read_published(spark, root), year, month_num)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("root")
-    parser.add_argument("year", type=int)
-    parser.add_argument("month", type=int, choices=range(1, 13))
+    parser.add_argument("year", type=int, nargs="?")
+    parser.add_argument("month", type=int, nargs="?")
     args = parser.parse_args()
+    if args.year is not None and args.month is None:
+        parser.error("a year needs a month")
     spark = build_session()
-    for line in report_lines(spark, args.root, args.year, args.month):
-        print(line)
+    year, month = (args.year, args.month) if args.year is not None else latest_month(spark, args.root)
+    if 1 <= month <= 12:
+        print(f"First-job waits of {MONTHS[month - 1]} {year}")
+    for row in report_table(spark, args.root, year, month).orderBy("line_no").collect():
+        print(row["line"])
 
 
 if __name__ == "__main__":

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitlens import cli
 from waitlens.plans import (analytics, approx, distribution, extract, history, ingest, lookup, models,
                             publish, quality, reports, requests)
+from waitlens.session import work_dir
 from waitlens.sources.readers import read_tables
 
 
@@ -50,6 +52,13 @@ def monthly_class_report_text(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_class_report_text(_waits(spark, folder))
 
 
+def cli_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The command line's table for the latest month, read from a newly published W."""
+    root = work_dir(spark, "cli-published")
+    publish.write_published(_waits(spark, folder), root)
+    return cli.report_table(spark, root, *cli.latest_month(spark, root))
+
+
 def wait_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.wait_summary(_waits(spark, folder))
 

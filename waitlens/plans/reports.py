@@ -8,7 +8,7 @@ exact integer ratios (see `functions.rounding`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from waitlens.functions import calendar, classify
 from waitlens.functions.core_groups import (CORE_GROUPS, core_group_label, core_group_order)
@@ -101,6 +101,36 @@ def monthly_class_report_for_period(spark: SparkSession, published_root: str, ye
     return monthly_class_report(waits)
 
 
+REPORT_TITLES = ["Job Type", "Min", "Max", "Mean", "Median", "First Waiting Jobs"]
+REPORT_WIDTHS = [10, 15, 15, 15, 15, 10]
+EMPTY_WIDTHS = [10, 70]
+
+
+def _padded(fields: list[Column], widths: list[int]) -> Column:
+    """Fields with one blank between them, each filled up to its width and never cut."""
+    return F.concat_ws(" ", *[F.rpad(field, F.greatest(F.length(field), F.lit(width)), " ")
+                              for field, width in zip(fields, widths)])
+
+
+def monthly_report_lines(waits: DataFrame, year: int, month_num: int) -> DataFrame:
+    """The monthly report of one month as a printed table: titles, a rule and a line per class.
+
+    A class without first jobs reads 'No data found', also when the whole month has none; a
+    month number outside 1 to 12 gives no lines.
+    """
+    month = monthly_class_report_text(waits.where((F.col("year") == year) & (F.col("month_num") == month_num)))
+    names = F.array(*[F.lit(classify.REPORT_CLASS[c]) for c in classify.CLASSES])
+    classes = waits.sparkSession.range(1).select(F.posexplode(names).alias("_at", "job_class"))
+    texts = [F.col(c) for c in ("job_class", "min_text", "max_text", "mean_text", "median_text")]
+    line = F.when(F.col("jobs") > 0, _padded([*texts, F.col("jobs").cast("string")], REPORT_WIDTHS)).otherwise(
+        _padded([F.col("job_class"), F.lit("No data found")], EMPTY_WIDTHS))
+    body = classes.join(month, "job_class", "left").select((F.col("_at") + 3).cast("int").alias("line_no"), line.alias("line"))
+    head = waits.sparkSession.range(1).select(F.posexplode(F.array(
+        _padded([F.lit(t) for t in REPORT_TITLES], REPORT_WIDTHS), F.lit("-" * 95))).alias("_at", "line"))
+    lines = head.select((F.col("_at") + 1).cast("int").alias("line_no"), "line").unionByName(body)
+    return lines.where(F.lit(1 <= month_num <= 12))
+
+
 # ---------------------------------------------------------------- summary cards
 
 def wait_summary_stats(waits: DataFrame) -> DataFrame:
