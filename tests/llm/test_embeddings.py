@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from waitlens.llm import embedding_links
 from waitlens.llm.embedding_links import link_embeddings
 
 
@@ -26,3 +27,17 @@ def test_links_equal_brute_force(spark):
     got = {r.id: (r.n_links, r.component) for r in link_embeddings(frame).collect()}
     assert got == {i: (len(links.get(i, ())), component[i]) for i, _, _ in data}
     assert link_embeddings(frame.limit(0)).count() == 0
+
+
+def test_missed_pairs_weigh_as_much_as_a_large_group_in_the_audit(spark):
+    rng = np.random.default_rng(2)
+    hot = rng.standard_normal(16)
+    rows = [hot + 0.01 * rng.standard_normal(16) for _ in range(300)]
+    for _ in range(40):
+        centre = rng.standard_normal(16)
+        rows += [centre, centre + 0.01 * rng.standard_normal(16)]
+    vectors = spark.createDataFrame([(i, 0, x.tobytes(), 1) for i, x in enumerate(rows)], "id long, cell long, vector binary, copies long")
+    large = vectors.where("id < 300")
+    links = large.selectExpr("id", "299L as others")
+    components = large.selectExpr("id as node", "0L as component")
+    assert embedding_links._audit(vectors, links, components, 0.98) < 0.1

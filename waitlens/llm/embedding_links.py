@@ -4,7 +4,8 @@ Every vector keeps a list of its most similar vectors of the same label. A first
 vectors that stand next to each other when sorted by random hyperplane codes. Then neighbours of a
 common neighbour are compared with each other, and better ones replace worse ones. Lists that hold
 only links are saturated; they are enlarged to their whole component, compared in blocks. A brute
-force audit of a fixed sample decides whether another turn with longer lists is needed.
+force audit of sampled vectors, in which every group weighs about the same, decides whether another
+turn with longer lists is needed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,11 @@ NEIGHBOURS = 6
 ORDERS, REACH = 6, 24
 #: Vectors of one component that are compared at once.
 BLOCK_ROWS = 1000
-AUDIT_ROWS, AUDIT_RECALL = 1000, 0.98
+#: Vectors that the audit draws first, those with links that it needs, and where it stops drawing.
+AUDIT_ROWS, AUDIT_LINKED, AUDIT_MOST = 1000, 200, 15_000
+AUDIT_BLOCK, AUDIT_RECALL = 500, 0.98
+#: Cosines this close to the threshold may fall on either side of it, depending on the order of sums.
+ROUNDING = 1e-12
 EDGES = "a long, b long, cosine double"
 
 
@@ -155,24 +160,51 @@ def _count_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
         F.sum("others").alias("others"))
 
 
-def _audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of a fixed-size sample that the result counts."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(AUDIT_ROWS).collect()
-    shared = vectors.sparkSession.sparkContext.broadcast([(x.id, x.cell, bytes(x.vector)) for x in sample])
+def _audit(vectors: DataFrame, links: DataFrame, components: DataFrame, threshold: float) -> float:
+    """Mean share of its true links that the result counts for a vector, over sampled ones with any.
+
+    At most two vectors of each found component are asked, so a large group weighs as much as a pair.
+    More are drawn until enough of them have links, up to a fixed number: links may be rare or absent.
+    """
+    place = F.xxhash64("node")
+    ends = components.groupBy("component").agg(F.array_distinct(F.array(F.min_by("node", place), F.max_by("node", place))).alias("ends"))
+    single = vectors.join(components, F.col("id") == F.col("node"), "left_anti").select("id")
+    pool = stored(single.union(ends.select(F.explode("ends"))).select("id", F.xxhash64("id", F.lit(1)).alias("draw")), "audit-pool")
+    linked, share, drawn, size = 0, 0.0, 0, AUDIT_ROWS
+    while linked < AUDIT_LINKED and drawn < AUDIT_MOST:
+        ids = [x.id for x in pool.orderBy("draw", "id").offset(drawn).limit(size).collect()]
+        if not ids:
+            break
+        wanted = vectors.sparkSession.createDataFrame([(x,) for x in ids], "id long")
+        true = _true_links(vectors, vectors.join(F.broadcast(wanted), "id").select("id", "cell", "vector").collect(), threshold)
+        found = F.least("true", F.coalesce("others", F.lit(0))) / F.col("true")
+        sums = true.where(F.col("true") > 0).join(links, "id", "left").agg(F.count("*").alias("linked"), F.sum(found).alias("share")).first()
+        linked, share = linked + sums["linked"], share + (sums["share"] or 0.0)
+        drawn, size = drawn + size, 2 * size
+    return share / linked if linked else 1.0
+
+
+def _true_links(vectors: DataFrame, asked: list, threshold: float) -> DataFrame:
+    """How many vectors each asked one links to, by comparing it with all of its cell."""
+    cells: dict[int, list] = {}
+    for x in asked:
+        cells.setdefault(x.cell, []).append((x.id, bytes(x.vector)))
+    shared = vectors.sparkSession.sparkContext.broadcast(cells)
+    least = threshold + ROUNDING
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells, ids, copies = (batch[x].to_numpy() for x in ("cell", "id", "copies"))
-            for cell in np.intersect1d(cells, [x[1] for x in shared.value]):
+            for cell in [x for x in np.unique(cells).tolist() if x in shared.value]:
                 at = np.flatnonzero(cells == cell)
-                asked = [x for x in shared.value if x[1] == cell]
-                cosine = _unit(pa.array([x[2] for x in asked])) @ _unit(batch["vector"].take(pa.array(at))).T
-                true = (cosine >= threshold) & (np.array([x[0] for x in asked])[:, None] != ids[at][None, :])
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in asked]), pa.array(true @ copies[at])], ["id", "true"])
+                rows, own = _unit(batch["vector"].take(pa.array(at))), shared.value[cell]
+                for start in range(0, len(own), AUDIT_BLOCK):
+                    part = own[start:start + AUDIT_BLOCK]
+                    asked_ids = np.array([x[0] for x in part])
+                    true = (_unit(pa.array([x[1] for x in part])) @ rows.T >= least) & (asked_ids[:, None] != ids[at][None, :])
+                    yield pa.RecordBatch.from_arrays([pa.array(asked_ids), pa.array(true @ copies[at])], ["id", "true"])
 
-    true = vectors.mapInArrow(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    sums = true.join(links, "id", "left").agg(F.sum("true").alias("true"), F.sum(F.least("true", F.coalesce("others", F.lit(0)))).alias("found")).first()
-    return sums["found"] / sums["true"] if sums["true"] else 1.0
+    return vectors.mapInArrow(compare, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
 
 
 def link_embeddings(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
@@ -205,7 +237,7 @@ def link_embeddings(embeddings: DataFrame, id_column: str = "vec_id", vector_col
             components.join(full, "component", "left_anti").select("node"), F.col("a") == F.col("node")).join(
             vectors.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
         links = stored(enlarged.union(listed), "vector-links")
-        if _audit(vectors, links, threshold) >= AUDIT_RECALL:
+        if _audit(vectors, links, components, threshold) >= AUDIT_RECALL:
             break
         keep *= 2
     members = vectors.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left").select(
