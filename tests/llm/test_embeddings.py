@@ -41,3 +41,23 @@ def test_missed_pairs_weigh_as_much_as_a_large_group_in_the_audit(spark):
     links = large.selectExpr("id", "299L as others")
     components = large.selectExpr("id as node", "0L as component")
     assert embedding_links._audit(vectors, links, components, 0.98) < 0.1
+
+
+def test_pairs_are_found_among_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(3)
+    common = 2 * np.ones(32)
+    rows = []
+    for _ in range(1500):
+        centre = common + rng.standard_normal(32)
+        rows += [centre, centre + 0.2 * rng.standard_normal(32)]
+    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = np.argwhere(np.triu(unit @ unit.T >= 0.985, 1))
+    vectors = spark.createDataFrame([(i, 0, x.tobytes()) for i, x in enumerate(rows)], "id long, cell long, vector binary")
+    slim = embedding_links._with_means(vectors)
+    # More neighbours than one order compares: all of them are listed.
+    graph = embedding_links._neighbours_in_order(slim, 0, 7, 96)
+    for order in range(1, embedding_links.ORDERS):
+        graph = graph.union(embedding_links._neighbours_in_order(slim, order, 7, 6))
+    graph = embedding_links._settle(embedding_links._best(graph, 6), vectors, 6)
+    found = {(x.a, x.b) for x in graph.collect()}
+    assert np.mean([(a, b) in found or (b, a) in found for a, b in pairs.tolist()]) >= 0.98

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by NN-descent.
 
 Every vector keeps a list of its most similar vectors of the same label. A first graph comes from
-vectors that stand next to each other when sorted by random hyperplane codes. Then neighbours of a
-common neighbour are compared with each other, and better ones replace worse ones. Lists that hold
+vectors that stand next to each other when sorted by random hyperplane codes, taken around the mean
+of their label. Then neighbours of a common neighbour are compared with each other, and better ones
+replace worse ones, until few lists change. Lists that hold
 only links are saturated; they are enlarged to their whole component, compared in blocks. A brute
 force audit of sampled vectors, in which every group weighs about the same, decides whether another
 turn with longer lists is needed.
@@ -25,6 +26,8 @@ THRESHOLD = 0.98
 NEIGHBOURS = 6
 #: Sort orders tried for each first graph, and how far vectors are compared along them.
 ORDERS, REACH = 6, 24
+#: Neighbours meet again until no more than this share of the listed ones is new.
+SETTLED = 0.01
 #: Vectors of one component that are compared at once.
 BLOCK_ROWS = 1000
 #: Vectors that the audit draws first, those with links that it needs, and where it stops drawing.
@@ -68,15 +71,42 @@ def _prepare(embeddings: DataFrame, id_column: str, vector_column: str, label_co
                        F.col(vector_column).alias("vector")).mapInArrow(run, "id long, cell long, vector binary")
 
 
+def _with_means(vectors: DataFrame) -> DataFrame:
+    """Each vector with the mean of its cell's vectors at length one, as bytes.
+
+    Without it, vectors that share a direction would lie on the same side of most hyperplanes.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            order = np.argsort(cells, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1) if len(order) else ():
+                total = _unit(batch["vector"].take(pa.array(at))).sum(axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(cells[at[:1]]), pa.array([total.tobytes()], pa.binary()), pa.array([len(at)])],
+                                                 ["cell", "total", "rows"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, dtype=np.float64) for x in table["total"].to_pylist())
+        mean = total / table["rows"].to_numpy().sum()
+        return pa.table({"cell": table["cell"].slice(0, 1), "mean": pa.array([mean.tobytes()], pa.binary())})
+
+    sums = vectors.select("cell", "vector").mapInArrow(add, "cell long, total binary, rows long")
+    means = stored(sums.groupBy("cell").applyInArrow(merge, "cell long, mean binary"), "cell-means")
+    return vectors.join(means, "cell").select("id", "cell", "vector", "mean")
+
+
 def _neighbours_in_order(vectors: DataFrame, order: int, bits: int, keep: int) -> DataFrame:
     """The best neighbours among vectors that stand close in one hyperplane order."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = []
-            for row in _unit_rows(batch["vector"]):
+            for row, mean in zip(_unit_rows(batch["vector"]), batch["mean"].to_pylist()):
                 planes = np.random.default_rng((order, len(row))).standard_normal((bits, len(row))) if not codes or planes.shape[1] != len(row) else planes
-                codes.append(int(np.packbits(np.pad(planes @ row > 0, (1, 63 - bits)))[:8].view(">i8")[0]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.int64())], [*batch.schema.names, "code"])
+                codes.append(int(np.packbits(np.pad(planes @ (row - np.frombuffer(mean)) > 0, (1, 63 - bits)))[:8].view(">i8")[0]))
+            yield pa.RecordBatch.from_arrays([*[batch[x] for x in ("id", "cell", "vector")], pa.array(codes, pa.int64())],
+                                             ["id", "cell", "vector", "code"])
+
+    keep = min(keep, 2 * REACH)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -92,7 +122,7 @@ def _neighbours_in_order(vectors: DataFrame, order: int, bits: int, keep: int) -
                     value = np.einsum("ij,ij->i", rows[:-step], rows[step:])
                     cosine[:-step, step - 1], other[:-step, step - 1] = value, own[step:]
                     cosine[step:, REACH + step - 1], other[step:, REACH + step - 1] = value, own[:-step]
-                best = np.argpartition(-cosine, keep, axis=1)[:, :keep]
+                best = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
                 a, b, c = np.repeat(own, keep), np.take_along_axis(other, best, 1).ravel(), np.take_along_axis(cosine, best, 1).ravel()
                 yield _edges(a[c > -2], b[c > -2], c[c > -2])
             tail = table.slice(max(0, len(table) - REACH)).combine_chunks().to_batches()[0] if len(table) else None
@@ -109,7 +139,7 @@ def _best(edges: DataFrame, keep: int) -> DataFrame:
 
 
 def _descend(graph: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
-    """One turn: the neighbours of each vector, and those it is a neighbour of, meet each other."""
+    """The neighbours of each vector, and those it is a neighbour of, meet each other once."""
     both = graph.select(F.col("a").alias("centre"), F.col("b").alias("id"), "cosine").union(
         graph.select(F.col("b"), F.col("a"), "cosine")).select("centre", "id", "cosine")
     order = Window.partitionBy("centre").orderBy(F.desc("cosine"), "id")
@@ -135,6 +165,16 @@ def _descend(graph: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
     return _best(graph.union(met), keep)
 
 
+def _settle(graph: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
+    """The graph after as many meetings as still change more than a few of its edges."""
+    while True:
+        better = stored(_descend(graph, vectors, keep), "neighbours")
+        fresh = better.join(graph, ["a", "b"], "left_anti").count()
+        graph = better
+        if fresh <= SETTLED * graph.count():
+            return graph
+
+
 def _count_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
     """How many vectors each member of a component links to: blocks of members, each pair of blocks once."""
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -220,14 +260,14 @@ def link_embeddings(embeddings: DataFrame, id_column: str = "vec_id", vector_col
     vectors = stored(usable.groupBy("cell", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     count, keep, order = vectors.count(), NEIGHBOURS, 0
     bits = min(60, max(1, math.ceil(math.log2(max(2, count / REACH)))))
-    slim, graph = vectors.select("id", "cell", "vector"), None
+    slim, graph = _with_means(vectors), None
     while True:
         for order in range(order, order + ORDERS):
             near = _neighbours_in_order(slim, order, bits, keep)
             graph = graph.union(near) if graph is not None else near
         order += 1
         graph = stored(_best(graph, keep), "neighbours")
-        graph = stored(_descend(graph, vectors.select("id", "vector"), keep), "neighbours")
+        graph = _settle(graph, vectors.select("id", "vector"), keep)
         near = graph.where(F.col("cosine") >= threshold)
         components = stored(connected_components(near.select("a", "b")), "vector-components")
         full = near.groupBy("a").count().where(F.col("count") >= keep).join(components, F.col("a") == F.col("node")).select("component").distinct()
