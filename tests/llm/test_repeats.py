@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from waitlens.llm import anchors
+from waitlens.llm import anchors, passages, repeated_bytes
 from waitlens.llm.passages import factor_documents, remove_repeated_passages
 from waitlens.llm.repeated_bytes import cut_repeated_bytes
 
@@ -85,6 +85,30 @@ def test_large_anchor_groups_are_split_without_changing_the_result(spark, monkey
     assert got == {doc: x[1] for doc, x in brute_force_bytes(rows, 16).items()}
 
 
+def in_small_groups(compare, most):
+    """`compare`, failing when one task is given more than `most` blocks of an anchor."""
+    def checked(contexts, window, starts, block):
+        sizes = {}
+        for group in contexts.groups.tolist():
+            sizes[group] = sizes.get(group, 0) + 1
+        if max(sizes.values()) > most:
+            raise ValueError("one task holds a whole large group")
+        return compare(contexts, window, starts, block)
+    return checked
+
+
+def test_no_task_holds_all_blocks_of_a_large_anchor_group(spark, monkeypatch):
+    monkeypatch.setattr(anchors.repeated_spans, "__defaults__", (2,))
+    monkeypatch.setattr(repeated_bytes, "_repeated_by_doubling", in_small_groups(repeated_bytes._repeated_by_doubling, 2))
+    monkeypatch.setattr(passages, "_in_earlier_block", in_small_groups(passages._in_earlier_block, 2))
+    rows = made_up_rows(5, "")
+    frame, name = cut_repeated_bytes(spark.createDataFrame(rows, SCHEMA), window=16)
+    assert {r.doc_id: r[name].n_removed for r in frame.collect()} == {doc: x[1] for doc, x in brute_force_bytes(rows, 16).items()}
+    rows = made_up_rows(6, " ")
+    frame, name = factor_documents(spark.createDataFrame(rows, SCHEMA), window=12)
+    assert {r.doc_id: tuple(r[name]) for r in frame.collect()} == brute_force_words(rows, 12)
+
+
 def test_unrepeated_texts_and_other_columns_stay_as_they_are(spark):
     rows = [(1, "one  two\nthree", 7), (1, "one  two\nthree", 7), (None, "no id", 8), (2, None, None)]
     frame = spark.createDataFrame(rows, SCHEMA)

@@ -5,7 +5,8 @@ shorter grams inside it, so equal windows have equal anchors wherever they stand
 windows with one anchor form a block. Only blocks whose anchor occurs more than once can hold a
 repeated window; all other text is settled after one count. Equal blocks (same anchor, same full
 content) repeat as a whole. What is left are differing blocks under one anchor: where a copy
-begins, ends or was edited. Each caller compares those window by window in its own way.
+begins, ends or was edited. Each caller compares those window by window in its own way. Anchors with
+too many differing blocks for one task have their windows grouped by hash in Spark instead.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm import hashing
 from waitlens.llm.frames import as_bytes, free_name
 from waitlens.session import stored
 
-#: Differing blocks under one anchor that one task compares; larger groups are split by window hash.
+#: Differing blocks under one anchor that one task compares; windows of larger groups are dealt by their hash.
 GROUP_SHARE = 20_000
 SPANS = "array<struct<start:int,end:int>>"
 BLOCKS = "doc long, tag long, start int, windows int, anchor long, content long, again boolean"
-CONTEXTS = "anchor long, content long, doc long, copies long, windows int, share int, shares int, symbols binary"
+CONTEXTS = "anchor long, content long, doc long, copies long, windows int, symbols binary"
+WINDOWS = "anchor long, content long, doc long, copies long, at int, hash long"
 
 
 @dataclass(frozen=True)
@@ -109,8 +111,7 @@ def _cut_contexts(unit: Unit, window: int):
                 for block in wanted:
                     start, windows = block.pop("start"), block["windows"]
                     symbols = codes[start:start + windows + window - 1].tobytes()
-                    rows += [block | {"doc": doc, "share": share, "symbols": symbols}
-                             for share in range(block["shares"])]
+                    rows.append(block | {"doc": doc, "symbols": symbols})
                 if len(rows) >= 5000:
                     yield pa.RecordBatch.from_pylist(rows, _context_schema())
                     rows = []
@@ -119,28 +120,49 @@ def _cut_contexts(unit: Unit, window: int):
     return run
 
 
+def _hash_windows(unit: Unit, window: int):
+    """One row per window of the wanted blocks: its place in the block and its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, doc, wanted in zip(as_bytes(batch["text"]), batch["doc"].to_pylist(), batch["wanted"].to_pylist()):
+                sums = hashing.running_sums(unit.spread(unit.codes(np.frombuffer(text, dtype=np.uint8))))
+                counts = np.array([x["windows"] for x in wanted])
+                at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = at + np.repeat([x["start"] for x in wanted], counts)
+                hashes = hashing.mix(hashing.stretch_hashes(sums, starts, starts + window))
+                anchor, content, copies = (np.repeat([x[name] for x in wanted], counts) for name in ("anchor", "content", "copies"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (anchor, content, np.full(len(at), doc), copies, at.astype(np.int32), hashes.view(np.int64))],
+                    ["anchor", "content", "doc", "copies", "at", "hash"])
+    return run
+
+
+def _repeated_by_hash(windows: DataFrame, repeated: Callable[[Column, Column, Column, Column], Column]) -> DataFrame:
+    """Runs of repeated windows per block; no task gathers the windows of an anchor."""
+    seen = windows.groupBy("anchor", "hash").agg(F.count("*").alias("seen"), F.min("doc").alias("first_doc")).where("seen > 1")
+    found = windows.join(seen, ["anchor", "hash"]).where(repeated(*map(F.col, ("seen", "copies", "first_doc", "doc"))))
+    place = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
+    return found.withColumn("run", F.col("at") - place).groupBy("anchor", "content", "run").agg(
+        F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+
+
 def _context_schema() -> pa.Schema:
     kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in CONTEXTS.split(", "))])
 
 
 def _compare(unit: Unit, window: int, repeated: Callable[[Contexts, int, np.ndarray, np.ndarray], np.ndarray]):
-    """Run `repeated` over whole (anchor, share) groups of a sorted partition."""
+    """Run `repeated` over whole anchor groups of a sorted partition."""
     def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
         column = {name: batch[name].to_numpy(zero_copy_only=False) for name in
-                  ("anchor", "content", "doc", "copies", "windows", "share", "shares")}
+                  ("anchor", "content", "doc", "copies", "windows")}
         codes = [np.frombuffer(x, dtype=unit.dtype) for x in batch["symbols"].to_pylist()]
-        changes = (np.diff(column["anchor"]) != 0) | (np.diff(column["share"]) != 0)
+        changes = np.diff(column["anchor"]) != 0
         contexts = Contexts(unit.spread(np.concatenate(codes)), np.concatenate([[0], np.cumsum([len(x) for x in codes])]),
                             column["windows"].astype(np.int64), column["doc"], column["copies"],
                             np.concatenate([[0], np.cumsum(changes)]))
         starts, block = contexts.window_starts()
-        mine = np.arange(len(starts))
-        if column["shares"].max() > 1:
-            hashes = hashing.stretch_hashes(hashing.running_sums(contexts.symbols), starts, starts + window)
-            shares, share = (column[x].astype(np.uint64)[block] for x in ("shares", "share"))
-            mine = np.flatnonzero(hashing.mix(hashes) % shares == share)
-        found = mine[repeated(contexts, window, starts[mine], block[mine])]
+        found = repeated(contexts, window, starts, block)
         block, at = block[found], starts[found] - contexts.offsets[block[found]]
         fresh = np.concatenate([[True], (np.diff(block) != 0) | (np.diff(at) != 1)])[:len(at)]
         first = np.flatnonzero(fresh)
@@ -155,10 +177,9 @@ def _compare(unit: Unit, window: int, repeated: Callable[[Contexts, int, np.ndar
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key = [batch[name].to_numpy() for name in ("anchor", "share")]
-            same = (key[0] == key[0][-1]) & (key[1] == key[1][-1])
-            cut = int(np.argmax(same))
-            if held and not cut and (held[-1]["anchor"][-1], held[-1]["share"][-1]) == (batch["anchor"][0], batch["share"][0]):
+            anchors = batch["anchor"].to_numpy()
+            cut = int(np.argmax(anchors == anchors[-1]))
+            if held and not cut and held[-1]["anchor"][-1] == batch["anchor"][0]:
                 held.append(batch)
                 continue
             whole = pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks().to_batches()
@@ -171,12 +192,15 @@ def _compare(unit: Unit, window: int, repeated: Callable[[Contexts, int, np.ndar
 def repeated_spans(documents: DataFrame, id_column: str, text_column: str, unit: Unit, window: int, gram: int,
                    whole: Callable[[Column, Column, Column], Column], own: Callable[[Column, Column], Column],
                    repeated: Callable[[Contexts, int, np.ndarray, np.ndarray], np.ndarray],
+                   repeated_window: Callable[[Column, Column, Column, Column], Column],
                    group_share: int = GROUP_SHARE) -> DataFrame:
     """Per text with repeated windows: doc, tag (hash of the text) and the spans they cover.
 
     `whole(copies, first_doc, doc)` says whether a block repeats as a whole, given how often its
     content occurs and the smallest id that has it. `repeated` picks the repeated windows of
-    differing blocks; they hold for the occurrences that `own(first_doc, doc)` accepts.
+    differing blocks; they hold for the occurrences that `own(first_doc, doc)` accepts. For anchors
+    with more than `group_share` such blocks, `repeated_window(seen, copies, first_doc, doc)` decides
+    the same from how often a window occurs, its block's copies, and the smallest id that has it.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.xxhash64(text_column).alias("tag"), F.col(text_column).alias("text"))
@@ -187,18 +211,22 @@ def repeated_spans(documents: DataFrame, id_column: str, text_column: str, unit:
     classes = candidates.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.bool_or("again").alias("again"), F.min(F.struct("doc", "tag", "start", "windows")).alias("least"))
     classes = stored(classes, "block-classes")
-    groups = classes.groupBy("anchor").agg(
-        F.count("*").alias("kinds"), F.bool_or("again").alias("again")).where("kinds > 1 or again").drop("again")
-    wanted = (classes.join(groups, "anchor")
-              .groupBy("least.doc", "least.tag")
-              .agg(F.collect_list(F.struct("anchor", "content", "copies", "least.start", "least.windows",
-                                           F.ceil(F.col("kinds") / group_share).cast("int").alias("shares"))).alias("wanted")))
-    contexts = (texts.join(wanted, ["doc", "tag"])
-                .mapInArrow(_cut_contexts(unit, window), CONTEXTS))
-    partial = (contexts.repartition("anchor", "share").sortWithinPartitions("anchor", "share", "doc")
-               .mapInArrow(_compare(unit, window, repeated), "anchor long, content long, first int, last int")
-               .groupBy("anchor", "content")
-               .agg(F.collect_list(F.struct("first", "last")).alias("parts")))
+    groups = stored(classes.groupBy("anchor").agg(
+        F.count("*").alias("kinds"), F.bool_or("again").alias("again")).where("kinds > 1 or again").drop("again"), "anchor-groups")
+    large = F.col("kinds") > group_share
+
+    def texts_with(anchors: DataFrame) -> DataFrame:
+        block = F.struct("anchor", "content", "copies", "least.start", "least.windows")
+        wanted = classes.join(anchors.select("anchor"), "anchor").groupBy("least.doc", "least.tag").agg(F.collect_list(block).alias("wanted"))
+        return texts.join(wanted, ["doc", "tag"])
+
+    contexts = texts_with(groups.where(~large)).mapInArrow(_cut_contexts(unit, window), CONTEXTS)
+    parts = (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc")
+             .mapInArrow(_compare(unit, window, repeated), "anchor long, content long, first int, last int"))
+    if not groups.where(large).isEmpty():
+        windows = stored(texts_with(groups.where(large)).mapInArrow(_hash_windows(unit, window), WINDOWS), "windows")
+        parts = parts.unionByName(_repeated_by_hash(windows, repeated_window))
+    partial = parts.groupBy("anchor", "content").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
     verdicts = classes.join(partial, ["anchor", "content"], "left").select(
         "anchor", "content", "copies", F.col("least.doc").alias("first_doc"), "parts").where("copies > 1 or parts is not null")
     every = F.array(F.struct(F.lit(0).alias("first"), (F.col("windows") - 1).alias("last")))

@@ -44,7 +44,7 @@ def factor_documents(documents: DataFrame, id_column: str = "doc_id", text_colum
     """
     spans = repeated_spans(documents, id_column, text_column, WORDS, window, min(ANCHOR_WORDS, window),
                            lambda copies, first, doc: first < doc, lambda first, doc: first == doc,
-                           _in_earlier_block)
+                           _in_earlier_block, lambda seen, copies, first, doc: first < doc)
     rows, name = attach_spans(documents, id_column, text_column, spans)
 
     def cut(batch: pa.RecordBatch) -> pa.Array:

@@ -58,7 +58,7 @@ def cut_repeated_bytes(documents: DataFrame, id_column: str = "doc_id", text_col
     """
     spans = repeated_spans(documents, id_column, text_column, BYTES, window, min(ANCHOR_BYTES, window),
                            lambda copies, first, doc: copies > 1, lambda first, doc: first == doc,
-                           _repeated_by_doubling)
+                           _repeated_by_doubling, lambda seen, copies, first, doc: (seen > 1) & (copies == 1))
     rows, name = attach_spans(documents, id_column, text_column, spans)
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
