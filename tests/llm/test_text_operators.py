@@ -15,7 +15,7 @@ from waitlens.llm.components import connected_components
 from waitlens.llm.decontaminate import find_leaks, remove_contaminated
 from waitlens.llm.kd_shards import assign_shards
 from waitlens.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
-from waitlens.llm.token_counts import apply_edits, count_tokens
+from waitlens.llm.token_counts import Tree, _counter, apply_edits, count_tokens
 from waitlens.llm.url_rules import build_trie, judge_urls, longest_match
 
 ODD_TEXTS = [None, "", " \n", "a", "é é é", "x " * 3000]
@@ -168,3 +168,11 @@ def test_edited_counts_equal_a_full_count(spark):
             expected = (expected or "")[:start] + inserted + (expected or "")[start:][removed:]
         assert r.text == expected
         assert (r.edited.tokens[1], r.edited.chars[1]) == (r.full.tokens[1], len(expected or ""))
+
+
+def test_an_edit_after_white_space_splits_its_whole_run_again():
+    counter = _counter(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    for before in [first + "  x" * count for first in ("", "1") for count in range(40)]:
+        text = before + "a\n\nb"
+        tree, edited, _ = Tree.of(text, counter).edit(text, len(text) - 1, 1, " c", counter)
+        assert tree.tokens[1] == Tree.of(edited, counter).tokens[1]

@@ -123,7 +123,8 @@ class Tree:
         start = min(max(start, 0), len(text))
         removed = min(max(removed, 0), len(text) - start)
         edited = text[:start] + inserted + text[start + removed:]
-        first, begin = self.leaf_at(max(0, start - 1))
+        # White space before the edit is split by what follows it, so its whole run is split again.
+        first, begin = self.leaf_at(max(0, min(start - 1, len(text[:start].rstrip()))))
         last, before = self.leaf_at(min(start + removed, max(0, len(text) - 1)))
         shift = len(edited) - len(text)
         end, pieces, at = before + self.chars[last], [], begin
