@@ -41,9 +41,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every text, with one sampled other segmentation for training on varied input."""
+    """Piece ids of every text, with two sampled other segmentations for training on varied input."""
     name = free_name(docs, "pieces")
-    return encode_pieces(docs, piece_model(), samples=1, name=name)
+    return encode_pieces(docs, piece_model(), name=name)
 
 
 STAGES = [

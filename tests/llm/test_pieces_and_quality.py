@@ -64,3 +64,4 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.columns == [*documents.columns, "pieces"]
     assert 0 < result.count() < documents.count()
+    assert max(len(r.samples) for r in result.select("pieces.samples").collect()) == 2
