@@ -1,10 +1,8 @@
-"""Removal of long passages that earlier documents already have, by relative factoring.
+"""Removal of long passages that earlier documents already have, by hashes of word windows.
 
-Documents are factored against reference blocks cut from all documents and indexed by content.
-A block found whole in an earlier document extends the current factor by a whole block; at a
-factor's ends, where the blocks differ, the windows are looked up one by one in the reference
-blocks of the same anchor, so a factor is as long as the match really is. Factors of at least
-`window` words are the repeated passages.
+Texts are cut into blocks by content. A block found whole in an earlier document is repeated as a
+whole. Where blocks differ, at the ends of a copy, their windows of `window` words are looked up one
+by one among the blocks of the same anchor. Words covered by a repeated window are removed.
 """
 
 from __future__ import annotations
