@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from waitlens.llm.decontaminate import find_leaks
 from waitlens.llm.embedding_links import link_embeddings
 from waitlens.llm.kd_shards import assign_shards
+from waitlens.llm.mixing import mix_sources
 from waitlens.llm.passages import factor_documents
 from waitlens.llm.pieces import decode_pieces, encode_pieces, piece_model
 from waitlens.llm.quality import GOOD_SCORE, fit_quality_model, score_quality
 from waitlens.llm.repeated_bytes import cut_repeated_bytes
+from waitlens.llm.resampling import rank_by_target
 from waitlens.llm.simhash import near_duplicates
 from waitlens.llm.url_rules import judge_urls
+from waitlens.llm.whitening import fit_whitening, whiten
 
 BLOCKED_URLS = ["net/", "example.com/de/"]
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
@@ -97,3 +100,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = assign_shards(_table(spark, folder, "documents"), dimensions, SHARDS)
     return shards.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources are weighted 1, 2 and 3 in turn."""
+    rows, name = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    mix = F.col(name)
+    return rows.select("doc_id", mix["size"].alias("size"), mix["source_size"].alias("source_size"), mix["target"].alias("target"),
+                       (mix["size"] * mix["copies"]).alias("taken"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents drawn for being most like the benchmark's texts, with every document's score."""
+    rows, name = rank_by_target(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return rows.select("doc_id", *[F.col(name)[x].alias(x) for x in ("n_features", "weight", "score", "rank")])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in its 16 largest principal components, scaled to unit variance."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    fitted = fit_whitening(embeddings)
+    rows, name = whiten(embeddings, fitted)
+    explained = F.element_at(F.array(*map(F.lit, fitted.explained.tolist())).cast("array<double>"), F.col("component"))
+    return rows.select("vec_id", F.col(name)["deviation"].cast("long").alias("deviation"), F.posexplode(F.col(name)["whitened"])).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+        F.col("col").alias("whitened")).withColumns({"explained": explained, "identity_error": F.lit(fitted.identity_error)})
