@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from tests.rows import waits_frame
-from waitlens.cli import latest_month, report_table
+from waitlens.cli import report_table
 from waitlens.plans import ingest, publish, reports
+from waitlens.plans.publish import latest_month
 from waitlens.sources.readers import read_tables
 
 

@@ -10,8 +10,8 @@ from tests.rows import acct_frame, acct_row, queue_frame
 from waitlens.cli import report_table
 from waitlens.plans import publish, refresh
 from waitlens.sources.feather import read_feather, write_feather
-from waitlens.sources.paths import partition_values
 from waitlens.sources.readers import read_queue_info_csv, read_tables
+from waitlens.sources.versions import read_version
 
 
 def test_feather_round_trip(spark, scratch_dir):
@@ -55,7 +55,6 @@ def test_refresh_replaces_only_its_year(spark, scratch_dir):
         table = refresh.refresh_year(spark, acct_frame(spark, new), q, root, 2024)
         got = sorted((r["year"], r["job_number"], r["job_class"]) for r in table.collect())
         assert got == [(2019, 7, "OMP"), (2024, 3, "OMP")]
-    assert not os.path.exists(f"{root}/year=2024/job_class=GPU")
     unchanged = refresh.refresh_year(spark, acct_frame(spark, new), q, root, 2030)
     assert unchanged.count() == 2
 
@@ -82,7 +81,7 @@ def test_refreshing_twice_exports_into_the_same_folder(spark, small_dir, scratch
         table = refresh.scheduled_refresh(spark, t.acct_records, t.queue_info, t.legacy_waits, root, exports, year=2025)
         assert sorted(map(str, table.collect())) == expected
         assert read_feather(spark, f"{exports}/feather").where("export = 'ALL'").count() == len(expected)
-    assert partition_values(spark, root, "year") == sorted({r.year for r in whole.collect()})
+    assert set(read_version(spark, root).folders) == {str(r.year) for r in whole.collect()}
     assert report_table(spark, root, 2025, 3).count() == 6
 
 

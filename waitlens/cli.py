@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitlens import build_session
 from waitlens.functions.calendar import MONTHS
 from waitlens.plans import reports
-from waitlens.plans.publish import read_published
-
-
-def latest_month(spark: SparkSession, root: str) -> tuple[int, int]:
-    """The latest year and month of the published table; month 0 if it has no data."""
-    latest = reports.latest_period(read_published(spark, root)).first()
-    return latest["latest_year"] or 0, latest["latest_month_num"] or 0
+from waitlens.plans.publish import latest_month, read_published
 
 
 def report_table(spark: SparkSession, root: str, year: int, month_num: int) -> DataFrame:

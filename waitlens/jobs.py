@@ -56,7 +56,7 @@ def cli_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The command line's table for the latest month, read from a newly published W."""
     root = work_dir(spark, "cli-published")
     publish.write_published(_waits(spark, folder), root)
-    return cli.report_table(spark, root, *cli.latest_month(spark, root))
+    return cli.report_table(spark, root, *publish.latest_month(spark, root))
 
 
 def wait_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,9 @@ def dashboard_precompute(spark: SparkSession, raw: DataFrame, queue_info: DataFr
     for name, build in tables.items():
         build(waits).write.mode("overwrite").parquet(f"{root}/{name}")
     manifest = None
-    for name in ["published", *tables]:
-        counted = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+    written = {"published": waits} | {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+    for name, table in written.items():
+        counted = table.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)
     return manifest

@@ -8,7 +8,9 @@ than their accounting file are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from waitlens.functions import calendar, classify
 from waitlens.operators.first_jobs import emit_first_jobs, first_job_candidates
@@ -35,10 +37,14 @@ def examined_records(clean: DataFrame) -> DataFrame:
     return classified_records(clean).where(F.year("submit_date") == F.col("acct_year"))
 
 
-def first_job_rows(clean: DataFrame) -> DataFrame:
+def first_job_rows(clean: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Emitted first jobs (wait of 0 or more), one row per copy, keeping owner, times and
-    `prev_end`, the largest end of the group's earlier rows (null when there are none)."""
+    `prev_end`, the largest end of the group's earlier rows (null when there are none).
+
+    With `groups`, a table of (acct_year, owner, job_class), only theirs are looked for."""
     rows = examined_records(clean).select(*GROUP, "ux_end_time", *TIES)
+    if groups is not None:
+        rows = rows.join(groups, GROUP, "left_semi")
     candidates = first_job_candidates(rows, GROUP, TIES)
     return (emit_first_jobs(candidates)
             .withColumn("first_job_waiting_time",
@@ -46,7 +52,7 @@ def first_job_rows(clean: DataFrame) -> DataFrame:
             .where(F.col("first_job_waiting_time") >= 0))
 
 
-def label_waits(first_rows: DataFrame, lookup: DataFrame, keep: tuple = ()) -> DataFrame:
+def label_waits(first_rows: DataFrame, lookup: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The twelve published columns of emitted first jobs, with the queue's classes, plus
     the column expressions in `keep`."""
     submit_date = calendar.utc_date(F.col("ux_submission_time"))
@@ -66,10 +72,11 @@ def label_waits(first_rows: DataFrame, lookup: DataFrame, keep: tuple = ()) -> D
     )
 
 
-def extract_first_job_waits(raw: DataFrame, queue_info: DataFrame) -> DataFrame:
-    """First-job waits of every accounting year, in the published twelve-column layout."""
+def extract_first_job_waits(raw: DataFrame, queue_info: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """First-job waits of every accounting year, in the published twelve-column layout, plus the
+    columns of the records in `keep`."""
     clean = ingest_accounting_records(raw)
-    return label_waits(first_job_rows(clean), queue_class_lookup(queue_info))
+    return label_waits(first_job_rows(clean), queue_class_lookup(queue_info), keep)
 
 
 def class_counts(raw: DataFrame) -> DataFrame:

@@ -4,15 +4,23 @@ W unions the first-job waits extracted from accounting records with the earlier
 extracts (`legacy_waits`) of years that have no accounting records, decodes the legacy rows'
 text-typed fields, and drops rows with a negative or null wait, a null year or a null label.
 Every report reads W.
+
+W is stored in versions (see `waitlens.sources.versions`) with one folder per year, so that readers
+always see a whole table. Its files also keep each first job's owner, by which late records find the
+rows they change; readers of W don't see it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from waitlens.functions import calendar, classify
 from waitlens.plans.extract import extract_first_job_waits
-from waitlens.sources.schemas import EXPORT_COLUMNS, WAITS, WAITS_COLUMNS
+from waitlens.plans.lookup import queue_class_lookup
+from waitlens.sources import versions
+from waitlens.sources.paths import partition_values
+from waitlens.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, WAITS, WAITS_COLUMNS
 
 FIRST_HISTORY_YEAR = 2013
 
@@ -51,11 +59,15 @@ def legacy_years_without_accounting(legacy: DataFrame, raw: DataFrame) -> DataFr
     return legacy.join(years, "src_year", "left_anti")
 
 
-def published_waits(raw: DataFrame, queue_info: DataFrame, legacy: DataFrame) -> DataFrame:
-    """W: extracted waits of every accounting year plus legacy years, cleaned; repeats kept."""
-    extracted = extract_first_job_waits(raw, queue_info)
+def published_waits(raw: DataFrame, queue_info: DataFrame, legacy: DataFrame, with_owner: bool = False) -> DataFrame:
+    """W: extracted waits of every accounting year plus legacy years, cleaned; repeats kept.
+
+    `with_owner` adds the owner of each first job; legacy rows have none.
+    """
+    owner = ["owner"] if with_owner else []
+    extracted = extract_first_job_waits(raw, queue_info, keep=owner)
     old = legacy_as_waits(legacy_years_without_accounting(legacy, raw))
-    return clean_waits(extracted.unionByName(old)).select(*WAITS_COLUMNS)
+    return clean_waits(extracted.unionByName(old, allowMissingColumns=True)).select(*WAITS_COLUMNS, *owner)
 
 
 def missing_years(raw: DataFrame, legacy: DataFrame, first_year: int = FIRST_HISTORY_YEAR) -> DataFrame:
@@ -66,19 +78,57 @@ def missing_years(raw: DataFrame, legacy: DataFrame, first_year: int = FIRST_HIS
     return every.join(years, "year", "left_anti")
 
 
-def write_published(waits: DataFrame, root: str) -> None:
-    """Write W partitioned by year and job class, replacing the whole table.
+def write_years(waits: DataFrame, root: str) -> dict[str, str]:
+    """Write rows of W to a new folder under `root`, partitioned by year and job class, and return the
+    folder of each year. No reader sees them before a version names these folders.
 
     Rows are gathered per (year, class), and Spark splits what is large by its measured size, so
-    small classes get one file and large ones as many tasks and files as they need.
+    small classes get one file and large ones as many tasks and files as they need. Within a file
+    they stand by month, so that a reader of one month skips most of its year.
     """
-    (waits.hint("rebalance", "year", "job_class")
-     .write.mode("overwrite").partitionBy("year", "job_class").parquet(root))
+    folder = versions.new_folder()
+    (waits.hint("rebalance", "year", "job_class").sortWithinPartitions("year", "job_class", "month_num")
+     .write.partitionBy("year", "job_class").parquet(f"{root.rstrip('/')}/{folder}"))
+    years = partition_values(waits.sparkSession, f"{root.rstrip('/')}/{folder}", "year")
+    return {str(year): f"{folder}/year={year}" for year in years}
+
+
+def write_published(waits: DataFrame, root: str, notes: dict | None = None) -> versions.Version:
+    """Publish rows as the whole of W, in a new version."""
+    before = versions.read_version(waits.sparkSession, root)
+    return versions.add_version(waits.sparkSession, root, before, write_years(waits, root), notes)
 
 
-def read_published(spark: SparkSession, root: str) -> DataFrame:
-    """Read the published W; filters on year and job_class prune partitions."""
-    return spark.read.schema(WAITS).parquet(root).select(*WAITS_COLUMNS)
+def read_stored(spark: SparkSession, root: str, version: versions.Version, years: list[int] | None = None) -> DataFrame:
+    """The rows of a version with their owner, of all years or of those given."""
+    schema = StructType([*WAITS.fields, StructField("owner", StringType())])
+    folders = [folder for year, folder in version.folders.items() if years is None or int(year) in years]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root.rstrip('/')}/{folder}" for folder in folders]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(schema.names)
+
+
+def read_published(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """Read the latest published W, or an earlier version by number; filters on year and job_class
+    prune partitions."""
+    found = versions.read_version(spark, root, version)
+    if found is None:
+        raise FileNotFoundError(f"no waits table has been published at {root}")
+    return read_stored(spark, root, found).select(*WAITS_COLUMNS)
+
+
+def latest_month(spark: SparkSession, root: str) -> tuple[int, int]:
+    """The latest year and month with rows in the published W, (0, 0) if there are none.
+
+    The version names its years, so only the latest year is read, or the latest that has a known month.
+    """
+    version = versions.read_version(spark, root)
+    for year in sorted(map(int, version.folders if version else ()), reverse=True):
+        month = read_stored(spark, root, version, [year]).agg(F.max("month_num")).first()[0]
+        if month:
+            return year, month
+    return 0, 0
 
 
 def export_rows(waits: DataFrame) -> DataFrame:
@@ -98,8 +148,8 @@ def export_rows(waits: DataFrame) -> DataFrame:
 
 
 def write_exports(waits: DataFrame, root: str) -> dict[str, dict[str, int]]:
-    """Write each export as CSV with a header (overwriting) and as Feather files, read each
-    back, and return the row counts per export and format.
+    """Write each export as CSV with a header and as Feather files, read each back, and return the
+    row counts per export and format. Readers of an earlier export see the new one once it is whole.
 
     One pass tags rows with their exports; each export is then written from that tagged
     table, partitioned by export, so W is scanned once per format.
@@ -110,11 +160,13 @@ def write_exports(waits: DataFrame, root: str) -> dict[str, dict[str, int]]:
     tagged = export_rows(waits)
     csv_root = f"{root}/csv"
     feather_root = f"{root}/feather"
-    tagged.write.mode("overwrite").partitionBy("export").option("header", True).csv(csv_root)
+    folder = versions.new_folder()
+    tagged.write.partitionBy("export").option("header", True).csv(f"{csv_root}/{folder}")
+    versions.add_version(spark, csv_root, versions.read_version(spark, csv_root), {"exports": folder})
     write_feather(tagged, feather_root, partition_col="export")
     expected = {r["export"]: r["rows"] for r in
                 tagged.groupBy("export").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    csv_back = (spark.read.option("header", True).csv(csv_root)
+    csv_back = (read_csv_exports(spark, csv_root)
                 .groupBy("export").agg(F.count(F.lit(1)).alias("rows")).collect())
     feather_back = (read_feather(spark, feather_root)
                     .groupBy("export").agg(F.count(F.lit(1)).alias("rows")).collect())
@@ -129,11 +181,30 @@ def write_exports(waits: DataFrame, root: str) -> dict[str, dict[str, int]]:
     return out
 
 
+def read_csv_exports(spark: SparkSession, csv_root: str) -> DataFrame:
+    """The latest CSV exports, with the name of each row's export."""
+    folder = versions.read_version(spark, csv_root).folders["exports"]
+    schema = StructType([*EXPORT_SCHEMA.fields, StructField("export", StringType())])
+    return spark.read.schema(schema).option("header", True).csv(f"{csv_root}/{folder}")
+
+
+def queue_classes_digest(queue_info: DataFrame) -> int:
+    """A checksum of the queues' current classes: rows published under other classes are out of date."""
+    line = F.to_json(F.struct("queuename", "class_user", "class_own"))
+    return queue_class_lookup(queue_info).agg(F.coalesce(F.bit_xor(F.xxhash64(line)), F.lit(0))).first()[0]
+
+
+def publish_all(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, legacy: DataFrame, root: str) -> versions.Version:
+    """Publish W from all records, and note how far the log was read."""
+    log = raw.agg(F.unix_micros(F.max("logged_at")).alias("until"), F.sort_array(F.collect_set("acct_year")).alias("years")).first()
+    notes = {"logged_until": log.until, "accounting_years": log.years, "queue_classes": queue_classes_digest(queue_info)}
+    return write_published(published_waits(raw, queue_info, legacy, with_owner=True), root, notes)
+
+
 def publish(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, legacy: DataFrame,
             root: str, export_root: str | None = None) -> dict:
     """The publish job: build W, write it, report missing years, optionally export."""
-    waits = published_waits(raw, queue_info, legacy)
-    write_published(waits, root)
+    publish_all(spark, raw, queue_info, legacy, root)
     published = read_published(spark, root)
     report = {"missing_years": sorted(r["year"] for r in missing_years(raw, legacy).collect())}
     if export_root:

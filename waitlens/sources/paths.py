@@ -8,29 +8,30 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _located(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+def located(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, which means the same on every machine."""
-    filesystem, located = _located(spark, path)
-    return filesystem.makeQualified(located).toString()
+    filesystem, place = located(spark, path)
+    return filesystem.makeQualified(place).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    filesystem, located = _located(spark, path)
-    return filesystem.exists(located)
+    filesystem, place = located(spark, path)
+    return filesystem.exists(place)
 
 
 def partition_values(spark: SparkSession, root: str, column: str) -> list[int]:
     """Integer values of the `column=value` folders directly under `root` (empty if absent)."""
-    filesystem, located = _located(spark, root)
-    if not filesystem.exists(located):
+    filesystem, place = located(spark, root)
+    if not filesystem.exists(place):
         return []
     found = []
-    for status in filesystem.listStatus(located):
+    for status in filesystem.listStatus(place):
         key, _, value = status.getPath().getName().partition("=")
         if status.isDirectory() and key == column and value.lstrip("-").isdigit():
             found.append(int(value))
