@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import acct_frame, acct_row, queue_frame
+from waitlens.operators.first_jobs import with_earlier_count, with_previous_end
 from waitlens.plans import extract
 from waitlens.plans.ingest import ingest_accounting_records
 
@@ -99,9 +101,25 @@ def test_result_ignores_partitioning(spark):
     assert a == b
 
 
-def test_plan_has_no_window_over_whole_groups(spark, small_dir):
+@pytest.mark.parametrize("bucket_seconds", [50, 1000, 10**9])
+def test_buckets_carry_ends_and_counts_forward(spark, bucket_seconds):
+    rng = random.Random(5)
+    rows = sorted((rng.choice("aab"), rng.randrange(0, 3000, 7), i) for i in range(500))
+    frame = spark.createDataFrame(rows, "owner string, ux_end_time long, n long").repartition(5)
+    ends = with_previous_end(frame, ["owner"], ["n"], bucket_seconds=bucket_seconds)
+    counts = with_earlier_count(frame, ["owner"], ["n"], F.col("n") % 3 == 0, "thirds", bucket_seconds=bucket_seconds)
+    before, thirds, expected = {}, {"a": 0, "b": 0}, {}
+    for owner, end, n in rows:
+        expected[n] = before.get(owner), thirds[owner]
+        before[owner], thirds[owner] = end, thirds[owner] + (n % 3 == 0)
+    assert {r.n: r.prev_end for r in ends.collect()} == {n: x[0] for n, x in expected.items()}
+    assert {r.n: r.thirds for r in counts.collect()} == {n: x[1] for n, x in expected.items()}
+
+
+def test_windows_over_records_hold_one_bucket_of_a_group(spark, small_dir):
     from waitlens import jobs
 
-    plan = jobs.extract_first_job_waits(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert "PushedFilters: [IsNotNull(ux_submission_time)" in plan or "IsNotNull(ux_submission_time)" in plan
+    plan = jobs.extract_first_job_waits(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert any("_bucket" in line.rsplit("], [", 2)[1] for line in windows)
+    assert all("_bucket" in line.rsplit("], [", 2)[1] or "max(_left" in line for line in windows)

@@ -5,83 +5,51 @@ broken by submit, start, job number, task number and then the remaining carried
 row is a *first job* when it was submitted strictly after every earlier row had ended; the
 state starts at 0.
 
-Because rows are in end order, the largest end among the rows before a row x is
-
-* x's own end, when another row of the group with the same end comes before x, and
-* otherwise the largest end strictly below x's end in the group: the previous distinct end.
-
-So no window ever holds a whole group's rows. The plan is:
-
-1. collapse exact copies to one row with a `copies` count (partial aggregation, map side);
-2. per (group, end), the smallest tie key, which marks the tie's leading row (partial
-   aggregation);
-3. the previous distinct end with `lag` over the distinct ends of each group, whose size is
-   bounded by the time resolution of end times, not by the group's row count;
-4. one equi-join of the rows with step 2-3 on (group, end).
-
-A heavy owner or a busy end minute therefore never lands whole on one task, except for the
-join partition of one hot (group, end) key, which adaptive execution splits.
+Because rows are in end order, the largest end among the rows before one is simply the end of the
+row just before it. A group's time is cut into buckets. Windows only ever hold one bucket of a group;
+what earlier buckets leave behind, their last end or their sum, is one row for each and is carried
+forward to the next bucket. So a heavy owner is spread over as many tasks as it has busy days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+BUCKET_SECONDS = 86_400
 
-from pyspark.sql import DataFrame, Window, functions as F
 
+def _over_earlier_rows(rows: DataFrame, group_cols: Sequence[str], order: Sequence[str], bucket_seconds: int,
+                       aggregate: Column, carry: Callable[[str], Column]) -> tuple[DataFrame, Column, Column]:
+    """Rows with an aggregate of their group's earlier rows in two parts: those of the same bucket and
+    those of the buckets before, whose values `carry` makes one. `order` starts with the time."""
+    keys = [*group_cols, "_bucket"]
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_bucket", F.floor(F.col(order[0]) / bucket_seconds))
+    buckets = rows.groupBy(*keys).agg(aggregate.alias("_left"))
+    carried = carry("_left").over(earlier.partitionBy(*group_cols).orderBy("_bucket"))
+    found = rows.withColumn("_own", aggregate.over(earlier.partitionBy(*keys).orderBy(*order)))
+    return found.join(buckets.select(*keys, carried.alias("_carried")), keys), F.col("_own"), F.col("_carried")
 
-def first_job_candidates(rows: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str],
-                         end: str = "ux_end_time", submit: str = "ux_submission_time") -> DataFrame:
-    """Distinct rows with their copy count and first-job decisions.
 
-    `rows` holds exactly the columns that matter downstream: the group columns, `end`, and
-    `tie_cols` (the tie order, starting with submit, start, job number, task number, then any
-    other carried column). Output columns: those, plus
+def with_previous_end(rows: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str], end: str = "ux_end_time",
+                      bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The rows with `prev_end`: the largest end of the group's earlier rows, null if there are none.
 
-    * `copies`: how many input rows are equal to this one;
-    * `lead_prev_end`: largest end among rows before the leading copy of this row, null if none;
-      only meaningful when `is_lead`;
-    * `is_lead`: this distinct row leads its (group, end) tie;
-    * `first_prev_ends`: one array element per copy that is a first job, holding the largest
-      end of the rows before that copy (null when there are none).
+    Equal rows follow each other. Rows with a null in a group column are dropped.
     """
-    group_cols = list(group_cols)
-    tie_cols = list(tie_cols)
-    carried = group_cols + [end] + tie_cols
-    # Stating up front that the join keys are never null keeps both uses of `distinct`
-    # identical after filter inference, so its shuffle is computed once and reused.
-    keys_present = F.lit(True)
-    for c in group_cols + [end]:
-        keys_present = keys_present & F.col(c).isNotNull()
-    distinct = rows.where(keys_present).groupBy(*carried).agg(F.count(F.lit(1)).alias("copies"))
+    found, own, carried = _over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.max(end), F.max)
+    return found.select(*rows.columns, F.coalesce(own, carried).alias("prev_end"))
 
-    key = F.struct(*[F.col(c) for c in tie_cols])
-    ends = distinct.groupBy(*group_cols, end).agg(F.min(key).alias("_lead"))
-    by_end = Window.partitionBy(*group_cols).orderBy(end)
-    ends = ends.withColumn("_prev_distinct", F.lag(end).over(by_end))
 
-    joined = distinct.join(ends, on=group_cols + [end], how="inner")
-    is_lead = key.eqNullSafe(F.col("_lead"))
-    submit_c, end_c = F.col(submit), F.col(end)
-    prev = F.col("_prev_distinct")
-    lead_first = is_lead & (submit_c > F.greatest(F.coalesce(prev, F.lit(0)), F.lit(0)))
-    # A row submitted after it ended is a first job whatever precedes it: every earlier end
-    # is at most its own end. The copies after the leading one see the lead's own end.
-    late_submit = submit_c > end_c
-    followers = F.when(late_submit, F.col("copies") - F.when(is_lead, 1).otherwise(0)).otherwise(0)
-    lead_part = F.when(lead_first, F.array(prev)).otherwise(F.array().cast("array<long>"))
-    first_prev_ends = F.concat(lead_part, F.array_repeat(end_c.cast("long"), followers.cast("int")))
-    return joined.select(
-        *carried, "copies",
-        F.when(is_lead, prev).alias("lead_prev_end"),
-        is_lead.alias("is_lead"),
-        first_prev_ends.alias("first_prev_ends"),
-    )
+def is_first_job(submit: str = "ux_submission_time") -> Column:
+    """Whether a row with its `prev_end` is a first job."""
+    return F.col(submit) > F.greatest(F.coalesce("prev_end", F.lit(0)), F.lit(0))
 
 
-def emit_first_jobs(candidates: DataFrame, prev_end_col: str = "prev_end") -> DataFrame:
-    """One row per first-job copy, with the largest earlier end of the group as `prev_end_col`."""
-    cols = [c for c in candidates.columns
-            if c not in ("copies", "lead_prev_end", "is_lead", "first_prev_ends")]
-    return (candidates.where(F.size("first_prev_ends") > 0)
-            .select(*cols, F.explode("first_prev_ends").alias(prev_end_col)))
+def with_earlier_count(rows: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str], counted: Column, name: str,
+                       end: str = "ux_end_time", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The rows with one more column: how many of the group's earlier rows meet the condition."""
+    found, own, carried = _over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.sum(counted.cast("long")), F.sum)
+    return found.select(*rows.columns, (F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))).alias(name))

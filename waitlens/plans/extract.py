@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from waitlens.functions import calendar, classify
-from waitlens.operators.first_jobs import emit_first_jobs, first_job_candidates
+from waitlens.operators.first_jobs import is_first_job, with_previous_end
 from waitlens.plans.ingest import ingest_accounting_records
 from waitlens.plans.lookup import queue_class_lookup
 
@@ -45,8 +45,7 @@ def first_job_rows(clean: DataFrame, groups: DataFrame | None = None) -> DataFra
     rows = examined_records(clean).select(*GROUP, "ux_end_time", *TIES)
     if groups is not None:
         rows = rows.join(groups, GROUP, "left_semi")
-    candidates = first_job_candidates(rows, GROUP, TIES)
-    return (emit_first_jobs(candidates)
+    return (with_previous_end(rows, GROUP, TIES).where(is_first_job())
             .withColumn("first_job_waiting_time",
                         F.col("ux_start_time") - F.col("ux_submission_time"))
             .where(F.col("first_job_waiting_time") >= 0))

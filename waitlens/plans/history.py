@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from waitlens.functions import calendar
-from waitlens.operators.first_jobs import emit_first_jobs, first_job_candidates
+from waitlens.operators.first_jobs import is_first_job, with_earlier_count, with_previous_end
 from waitlens.plans import extract
 from waitlens.plans.ingest import ingest_accounting_records
 
@@ -89,23 +89,16 @@ def queue_load_hourly(raw: DataFrame) -> DataFrame:
 def owner_first_job_streaks(raw: DataFrame) -> DataFrame:
     """Runs of consecutive first jobs per owner, class and year, with their length and median wait.
 
-    A streak is named by how many other records come before it. That count is a running sum over
-    distinct end times plus one within an end time, so no window holds all rows of an owner.
-    First jobs with a negative wait neither break a streak nor count; equal records count once.
+    A streak is named by how many other records come before it. First jobs with a negative wait
+    neither break a streak nor count; equal records count once.
     """
     end, group = "ux_end_time", extract.GROUP
     rows = extract.examined_records(ingest_accounting_records(raw)).distinct().select(*group, end, *extract.TIES)
-    flagged = first_job_candidates(rows, group, extract.TIES).withColumn("_firsts", F.size("first_prev_ends").cast("long")) \
-        .withColumn("_others", F.col("copies") - F.col("_firsts"))
-    by_end = Window.partitionBy(*group).orderBy(end).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (flagged.groupBy(*group, end).agg(F.sum("_others").alias("_n"))
-               .select(*group, end, F.coalesce(F.sum("_n").over(by_end), F.lit(0)).alias("_earlier")))
-    in_tie = Window.partitionBy(*group, end).orderBy(*extract.TIES).rowsBetween(Window.unboundedPreceding, -1)
+    flagged = with_previous_end(rows, group, extract.TIES).withColumn("_first", is_first_job())
     wait = F.col("ux_start_time") - F.col("ux_submission_time")
-    firsts = (flagged.withColumn("_tie", F.coalesce(F.sum("_others").over(in_tie), F.lit(0)))
-              .where((F.col("_firsts") > 0) & (wait >= 0)).join(earlier, [*group, end]))
-    streaks = firsts.groupBy(*group, (F.col("_earlier") + F.col("_tie")).alias("_after")).agg(
-        F.sum("_firsts").alias("jobs"), F.percentile(wait, F.lit(0.5), F.col("_firsts")).alias("median_wait"),
+    firsts = with_earlier_count(flagged, group, extract.TIES, ~F.col("_first"), "_after").where(F.col("_first") & (wait >= 0))
+    streaks = firsts.groupBy(*group, "_after").agg(
+        F.count(F.lit(1)).alias("jobs"), F.median(wait).alias("median_wait"),
         F.min("ux_submission_time").alias("first_submit"), F.max(end).alias("last_end"))
     number = F.row_number().over(Window.partitionBy(*group).orderBy("_after")).cast("long")
     return streaks.select("owner", "job_class", F.col("acct_year").alias("year"), number.alias("streak"),
@@ -137,7 +130,7 @@ def monthly_report_restatements(raw: DataFrame) -> DataFrame:
         *extract.GROUP, F.explode(months).alias("_version"), "ux_end_time", *extract.TIES)
     wait = (F.col("ux_start_time") - F.col("ux_submission_time")).alias(WAIT)
     month = _month_index(calendar.utc_date(F.col("ux_submission_time"))).alias("_month")
-    early = emit_first_jobs(first_job_candidates(versions, [*extract.GROUP, "_version"], extract.TIES)).select(
+    early = with_previous_end(versions, [*extract.GROUP, "_version"], extract.TIES).where(is_first_job()).select(
         "job_class", month, wait, F.lit(True).alias("_early"), "_version").where("_month = _version").drop("_version")
     final = extract.first_job_rows(ingest_accounting_records(raw)).select("job_class", month, WAIT, F.lit(False).alias("_early"))
     both = early.where(F.col(WAIT) >= 0).unionByName(final)
