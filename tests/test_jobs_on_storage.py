@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.rows import waits_frame
 from waitlens.cli import report_table
-from waitlens.plans import ingest, publish, reports
+from waitlens.plans import extract, ingest, publish, reports
 from waitlens.plans.publish import latest_month
 from waitlens.sources.readers import read_tables
 
@@ -39,3 +39,13 @@ def test_printed_month(spark, scratch_dir):
     assert lines(2024, 3) == [*head, nothing["GPU"], full, nothing["OMP"], nothing["OneP"]]
     assert lines(2024, 5) == [*head, *nothing.values()]
     assert lines(2024, 13) == []
+
+
+def test_extract_counts_while_it_writes(spark, mid_dir, scratch_dir):
+    t = read_tables(spark, mid_dir)
+    found = extract.run_extract(spark, f"{mid_dir}/acct_records.parquet", f"{mid_dir}/queue_info.parquet", f"{scratch_dir}/waits")
+    classes = extract.class_counts(t.acct_records).where("job_class <> 'total'").collect()
+    assert sorted(found["class_counts"]) == sorted(map(tuple, classes))
+    no_time = t.acct_records.where("ux_submission_time is null or ux_start_time is null or ux_end_time is null")
+    assert found["null_time_records"] == {r.acct_year: r["count"] for r in no_time.groupBy("acct_year").count().collect()}
+    assert spark.read.parquet(f"{scratch_dir}/waits").count() == extract.extract_first_job_waits(t.acct_records, t.queue_info).count()

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 import pytest
 
 from tests.rows import acct_frame, acct_row, queue_frame, waits_frame
-from waitlens.plans import publish, refresh
+from waitlens.plans import publish, refresh, replay
 from waitlens.sources import versions
 
 NO_LEGACY = ("src_year int, job_type string, class_user string, class_own string, first_job_waiting_time long, "
@@ -77,3 +78,30 @@ def test_late_records_change_only_their_groups(spark, scratch_dir):
         assert sorted(map(str, table.collect())) == full(records, own_queues)
     second, fourth = (versions.read_version(spark, root, n).folders for n in (2, 4))
     assert second["2023"] == fourth["2023"] and second["2024"] != fourth["2024"]
+
+
+def test_every_month_of_the_log_is_a_version(spark, scratch_dir):
+    rng = random.Random(8)
+    log = lambda month: datetime.datetime(2024, month, 9, tzinfo=datetime.timezone.utc)
+    rows = []
+    for i in range(260):
+        submit = rng.randrange(0, 60_000)
+        start = submit + rng.choice([-5, 0, 40, 2000])
+        end = (start + rng.randrange(-100, 5000)) // 300 * 300
+        rows.append(acct_row(i % 250, rng.choice("aab"), submit, start, end, options=None, acct_year=2024, logged_at=log(rng.choice([2, 2, 2, 3, 4, 7]))))
+    rows += rows[:20] + [r[:-1] + (log(5),) for r in rows[20:60]]  # made-up copies, some logged again later
+    rows.append(acct_row(999, "b", 50, 60, 70, acct_year=2019, base=1550000000, logged_at=log(4)))
+    legacy = spark.createDataFrame([(2019, "OMP q", None, None, 50, "Mar", "2019", "4", 7, 4), (2020, "x", None, None, 5, None, "2020", None, 8, 4)], NO_LEGACY)
+    queues = queue_frame(spark, [(1, "q", "shared", "shared")])
+    changes = replay.publish_log_versions(spark, acct_frame(spark, rows), queues, legacy, f"{scratch_dir}/w").collect()
+    assert {r.change for r in changes} == {"added", "removed"} and min(r.copies for r in changes) == 1
+    months, table = [2, 3, 4, 5, 7], Counter()
+    assert versions.version_numbers(spark, f"{scratch_dir}/w") == list(range(1, len(months) + 1))
+    for number, month in enumerate(months, 1):
+        known = acct_frame(spark, [r for r in rows if r[-1] <= log(month)])
+        expected = Counter(map(tuple, publish.published_waits(known, queues, legacy).collect()))
+        assert Counter(map(tuple, publish.read_published(spark, f"{scratch_dir}/w", number).collect())) == expected
+        for r in changes:
+            if r.version == datetime.date(2024, month, 1):
+                table[tuple(r)[3:]] += r.copies if r.change == "added" else -r.copies
+        assert +table == expected and min(table.values()) >= 0

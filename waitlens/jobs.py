@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens import cli
 from waitlens.plans import (analytics, approx, distribution, extract, history, ingest, lookup, models,
-                            publish, quality, reports, requests)
+                            publish, quality, replay, reports, requests)
 from waitlens.session import work_dir
 from waitlens.sources.readers import read_tables
 
@@ -40,6 +40,12 @@ def publish_waits(spark: SparkSession, folder: str) -> DataFrame:
     return _waits(spark, folder)
 
 
+def publish_waits_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish W anew for each month of the log; returns the rows each version adds or withdraws."""
+    t = read_tables(spark, folder)
+    return replay.publish_log_versions(spark, t.acct_records, t.queue_info, t.legacy_waits, work_dir(spark, "log-versions"))
+
+
 def export_class_files(spark: SparkSession, folder: str) -> DataFrame:
     return publish.export_rows(_waits(spark, folder))
 

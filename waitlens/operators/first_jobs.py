@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 BUCKET_SECONDS = 86_400
 
 
-def _over_earlier_rows(rows: DataFrame, group_cols: Sequence[str], order: Sequence[str], bucket_seconds: int,
+def over_earlier_rows(rows: DataFrame, group_cols: Sequence[str], order: Sequence[str], bucket_seconds: int,
                        aggregate: Column, carry: Callable[[str], Column]) -> tuple[DataFrame, Column, Column]:
     """Rows with an aggregate of their group's earlier rows in two parts: those of the same bucket and
     those of the buckets before, whose values `carry` makes one. `order` starts with the time."""
@@ -39,7 +39,7 @@ def with_previous_end(rows: DataFrame, group_cols: Sequence[str], tie_cols: Sequ
 
     Equal rows follow each other. Rows with a null in a group column are dropped.
     """
-    found, own, carried = _over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.max(end), F.max)
+    found, own, carried = over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.max(end), F.max)
     return found.select(*rows.columns, F.coalesce(own, carried).alias("prev_end"))
 
 
@@ -51,5 +51,5 @@ def is_first_job(submit: str = "ux_submission_time") -> Column:
 def with_earlier_count(rows: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str], counted: Column, name: str,
                        end: str = "ux_end_time", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The rows with one more column: how many of the group's earlier rows meet the condition."""
-    found, own, carried = _over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.sum(counted.cast("long")), F.sum)
+    found, own, carried = over_earlier_rows(rows, group_cols, [end, *tie_cols], bucket_seconds, F.sum(counted.cast("long")), F.sum)
     return found.select(*rows.columns, (F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))).alias(name))

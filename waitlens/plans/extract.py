@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from waitlens.functions import calendar, classify
 from waitlens.operators.first_jobs import is_first_job, with_previous_end
-from waitlens.plans.ingest import ingest_accounting_records
+from waitlens.plans.ingest import ingest_accounting_records, malformed_reason
 from waitlens.plans.lookup import queue_class_lookup
 
 GROUP = ["acct_year", "owner", "job_class"]
@@ -91,26 +91,35 @@ def class_counts(raw: DataFrame) -> DataFrame:
                     "records"))
 
 
-def null_time_counts(raw: DataFrame) -> DataFrame:
-    """Records per accounting year that extraction drops for a null submit, start or end time."""
-    null_time = (F.col("ux_submission_time").isNull() | F.col("ux_start_time").isNull()
-                 | F.col("ux_end_time").isNull())
-    return raw.where(null_time).groupBy("acct_year").agg(F.count(F.lit(1)).alias("records"))
-
-
 def write_waits(waits: DataFrame, root: str) -> None:
     """Write waits partitioned by year and job class, replacing the table."""
     waits.write.mode("overwrite").partitionBy("year", "job_class").parquet(root)
 
 
-def run_extract(spark, acct_path: str, queue_path: str, out_root: str) -> dict:
-    """The scheduled extract: read with the declared schema, count dropped and classified
-    records, write the waits. Returns the counts (small, one row per year and class)."""
+def _observed(raw: DataFrame, years: Sequence[int]) -> tuple[DataFrame, Observation]:
+    """The columns that extraction reads, and counts that Spark takes while it reads them: per year,
+    the records of each class without MPI sub-tasks, and those dropped for a missing time."""
+    times = [F.col(c).isNull() for c in ("ux_submission_time", "ux_start_time", "ux_end_time")]
+    whole = malformed_reason().isNull() & ~classify.is_mpi_subtask(F.col("granted_pe"), F.col("pe_taskid"))
+    job_class = classify.job_class(F.col("options"), F.col("slots"), F.col("granted_pe"))
+    kinds = {name: whole & (job_class == name) for name in classify.CLASSES} | {"null_time": times[0] | times[1] | times[2]}
+    counts = Observation("extract")
+    columns = dict.fromkeys(["acct_year", "owner", "ux_end_time", "pe_taskid", *TIES])
+    return raw.select(*columns).observe(counts, *[
+        F.count_if((F.col("acct_year") == year) & kind).alias(f"{year} {name}") for year in years for name, kind in kinds.items()]), counts
+
+
+def run_extract(spark: SparkSession, acct_path: str, queue_path: str, out_root: str) -> dict:
+    """The scheduled extract: read with the declared schema, write the waits, and return how many
+    records each year and class had and how many were dropped for a missing time. The write itself
+    counts them, so the log is not read again."""
     from waitlens.sources.readers import read_accounting, read_queue_info
 
     raw = read_accounting(spark, acct_path)
-    queue_info = read_queue_info(spark, queue_path)
-    dropped = {r["acct_year"]: r["records"] for r in null_time_counts(raw).collect()}
-    per_class = [(r["acct_year"], r["job_class"], r["records"]) for r in class_counts(raw).collect()]
-    write_waits(extract_first_job_waits(raw, queue_info), out_root)
-    return {"null_time_records": dropped, "class_counts": per_class}
+    years = sorted(x[0] for x in raw.select("acct_year").distinct().collect())
+    records, counts = _observed(raw, years)
+    waits = label_waits(first_job_rows(records.where(malformed_reason().isNull())), queue_class_lookup(read_queue_info(spark, queue_path)))
+    write_waits(waits, out_root)
+    found = [(*key.split(" ", 1), records) for key, records in counts.get.items() if records]
+    return {"null_time_records": {int(year): n for year, kind, n in found if kind == "null_time"},
+            "class_counts": [(int(year), kind, n) for year, kind, n in found if kind != "null_time"]}
