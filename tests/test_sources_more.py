@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from waitlens.plans import publish, selection
@@ -37,6 +40,24 @@ def test_accounting_from_feather(spark, small_dir, scratch_dir):
     assert back.count() == raw.where("acct_year = 2025").count()
 
 
+def test_feather_opens_only_what_a_query_needs(spark, small_dir, scratch_dir):
+    raw = read_tables(spark, small_dir).acct_records
+    write_feather(raw, f"{scratch_dir}/acct", partition_col="acct_year")
+    run = next(Path(scratch_dir).glob("acct/run-*"))
+    for file in run.glob("acct_year=2024/*.feather"):
+        file.write_bytes(b"unreadable")  # made up: opening this year fails
+    records = read_accounting_feather(spark, f"{scratch_dir}/acct", columns=["owner", "slots", "acct_year"])
+    year = records.where("acct_year = 2025")
+    expected = raw.where("acct_year = 2025").select("owner", "slots", "acct_year")
+    assert sorted(map(tuple, year.collect())) == sorted(map(tuple, expected.collect()))
+    assert year.groupBy().sum("slots").first() == expected.groupBy().sum("slots").first()
+    assert records.where("acct_year in (2025, 1999)").count() == expected.count()
+    assert records.where("acct_year = 1999").count() == 0
+    assert year.where("slots > 4").count() == expected.where("slots > 4").count()
+    with pytest.raises(Exception, match="(?i)arrow|feather|file"):
+        records.count()
+
+
 def test_period_and_class_filters(spark, small_dir):
     t = read_tables(spark, small_dir)
     w = publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits)

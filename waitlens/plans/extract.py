@@ -116,7 +116,7 @@ def run_extract(spark: SparkSession, acct_path: str, queue_path: str, out_root:
     from waitlens.sources.readers import read_accounting, read_queue_info
 
     raw = read_accounting(spark, acct_path)
-    years = sorted(x[0] for x in raw.select("acct_year").distinct().collect())
+    years = sorted(x[0] for x in raw.where(F.col("acct_year").isNotNull()).select("acct_year").distinct().collect())
     records, counts = _observed(raw, years)
     waits = label_waits(first_job_rows(records.where(malformed_reason().isNull())), queue_class_lookup(read_queue_info(spark, queue_path)))
     write_waits(waits, out_root)

@@ -5,7 +5,8 @@ Arrow record batches into its own file, so nothing passes through the driver, an
 task rewrites the same file name. Every write goes to a folder of its own under the given one; a
 small file there names the latest complete write, which is the one that readers see. Reading is a
 Python data source with one input partition per range of record batches; `k=v` folder names
-become string partition columns, as in Hive-style layouts.
+become partition columns, as in Hive-style layouts. Only the columns of the given schema are read, and
+filters on partition columns decide which files are opened at all.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.types import StructType
 
 # The writer's task function and the data source classes run in Python workers; pickling
 # this module by value means executors need no copy of the package installed.
@@ -157,9 +159,27 @@ class _FilePartition(InputPartition):
 
 class _FeatherReader(DataSourceReader):
     def __init__(self, root: str, files, schema):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
         self.root = root
         self.files = files
-        self.schema = schema
+        self.types = {field.name: field.type for field in to_arrow_schema(schema)}
+
+    def _value(self, parts: dict[str, str], column: str):
+        """A file's value of a partition column, in the column's type."""
+        import pyarrow as pa
+
+        return pa.scalar(parts[column]).cast(self.types[column]).as_py()
+
+    def pushFilters(self, filters: list[Filter]):
+        """Leave out files by their partition columns; the other filters are Spark's."""
+        for wanted in filters:
+            column = wanted.attribute[0] if isinstance(wanted, (EqualTo, In)) else None
+            if column is None or not all(column in parts for _, parts in self.files):
+                yield wanted
+                continue
+            values = wanted.value if isinstance(wanted, In) else [wanted.value]
+            self.files = [(path, parts) for path, parts in self.files if self._value(parts, column) in values]
 
     def partitions(self):
         import pyarrow as pa
@@ -176,25 +196,42 @@ class _FeatherReader(DataSourceReader):
     def read(self, partition):
         import pyarrow as pa
 
+        if partition is None:  # Spark reads one partition even if no file is left
+            return
         filesystem, _ = _filesystem(self.root)
-        names = [f.name for f in self.schema.fields]
         with filesystem.open_input_file(partition.path) as f:
-            reader = pa.ipc.open_file(f)
+            names = pa.ipc.open_file(f).schema.names
+            wanted = [i for i, name in enumerate(names) if name in self.types]
+            # An empty list would mean all columns.
+            reader = pa.ipc.open_file(f, options=pa.ipc.IpcReadOptions(included_fields=wanted or [0]))
             for i in range(*partition.batches):
                 batch = reader.get_batch(i)
-                for key, value in partition.parts.items():
-                    batch = batch.append_column(key, pa.array([value] * batch.num_rows, pa.string()))
-                yield batch.select(names)
+                for key in partition.parts.keys() & self.types.keys():
+                    value = pa.scalar(self._value(partition.parts, key), self.types[key])
+                    batch = batch.append_column(key, pa.repeat(value, batch.num_rows))
+                yield batch.select(list(self.types))
 
 
 def register(spark: SparkSession) -> None:
-    """Make format("feather") available in this session."""
+    """Make format("feather") available in this session, with filters on partition columns."""
     spark.dataSource.register(FeatherDataSource)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
-def read_feather(spark: SparkSession, root: str) -> DataFrame:
-    """Read every Feather file under `root`."""
+def partition_columns(spark: SparkSession, root: str) -> set[str]:
+    """The columns that come from folder names."""
+    from waitlens.sources.paths import qualified
+
+    return {key for _, parts in FeatherDataSource({"path": qualified(spark, root)})._files() for key in parts}
+
+
+def read_feather(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """Read the Feather files under `root`: the columns of the schema, or all of them.
+
+    Partition columns are texts unless the schema says otherwise.
+    """
     from waitlens.sources.paths import qualified
 
     register(spark)
-    return spark.read.format("feather").load(qualified(spark, root))
+    reader = spark.read.format("feather")
+    return (reader.schema(schema) if schema else reader).load(qualified(spark, root))

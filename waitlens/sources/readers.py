@@ -6,8 +6,8 @@ push filters and column pruning down to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,16 +75,26 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
     )
 
 
-def read_accounting_feather(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+def read_accounting_feather(spark: SparkSession, path: str, year: int | None = None,
+                            columns: Sequence[str] = schemas.ACCT_COLUMNS) -> DataFrame:
     """Accounting records from Feather files, cast to the declared schema; `year` fills
-    acct_year when the files are one yearly extract without that column."""
+    acct_year when the files are one yearly extract without that column.
+
+    Only `columns` are read. If the files lie in acct_year=... folders, a filter on the year
+    opens only its files.
+    """
     from pyspark.sql import functions as F
+    from pyspark.sql.types import StructField, StructType
 
-    from waitlens.sources.feather import read_feather
+    from waitlens.sources.feather import partition_columns, read_feather
 
-    raw = read_feather(spark, path)
+    stored = read_feather(spark, path).schema
+    folders = partition_columns(spark, path)
+    present = [schemas.ACCT_RECORDS[name] if name in folders else StructField(name, stored[name].dataType)
+               for name in columns if name in stored.names]
+    raw = read_feather(spark, path, StructType(present))
     cols = []
-    for field in schemas.ACCT_RECORDS.fields:
+    for field in (schemas.ACCT_RECORDS[name] for name in columns):
         if field.name in raw.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name == "acct_year" and year is not None:
