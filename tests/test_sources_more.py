@@ -46,16 +46,16 @@ def test_feather_opens_only_what_a_query_needs(spark, small_dir, scratch_dir):
     run = next(Path(scratch_dir).glob("acct/run-*"))
     for file in run.glob("acct_year=2024/*.feather"):
         file.write_bytes(b"unreadable")  # made up: opening this year fails
-    records = read_accounting_feather(spark, f"{scratch_dir}/acct", columns=["owner", "slots", "acct_year"])
-    year = records.where("acct_year = 2025")
+    read = lambda **options: read_accounting_feather(spark, f"{scratch_dir}/acct", columns=["owner", "slots", "acct_year"], **options)
     expected = raw.where("acct_year = 2025").select("owner", "slots", "acct_year")
+    year = read(years=[2025])
     assert sorted(map(tuple, year.collect())) == sorted(map(tuple, expected.collect()))
     assert year.groupBy().sum("slots").first() == expected.groupBy().sum("slots").first()
-    assert records.where("acct_year in (2025, 1999)").count() == expected.count()
-    assert records.where("acct_year = 1999").count() == 0
     assert year.where("slots > 4").count() == expected.where("slots > 4").count()
-    with pytest.raises(Exception, match="(?i)arrow|feather|file"):
-        records.count()
+    assert year.count() == expected.count()  # an earlier query's filter does not stay
+    assert read(years=[1999]).count() == 0
+    with pytest.raises(Exception, match="ArrowInvalid"):
+        read().count()
 
 
 def test_period_and_class_filters(spark, small_dir):

@@ -5,18 +5,21 @@ Arrow record batches into its own file, so nothing passes through the driver, an
 task rewrites the same file name. Every write goes to a folder of its own under the given one; a
 small file there names the latest complete write, which is the one that readers see. Reading is a
 Python data source with one input partition per range of record batches; `k=v` folder names
-become partition columns, as in Hive-style layouts. Only the columns of the given schema are read, and
-filters on partition columns decide which files are opened at all.
+become partition columns, as in Hive-style layouts. A reader names the columns and the partition values
+that it needs, and nothing else is opened. Filters alone don't do that: with this Spark version, a filter
+pushed into a Python data source also cuts other queries on the same DataFrame.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 import uuid
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 # The writer's task function and the data source classes run in Python workers; pickling
@@ -117,6 +120,7 @@ class FeatherDataSource(DataSource):
         if filesystem.get_file_info(f"{base}/{CURRENT}").type == fs.FileType.File:
             with filesystem.open_input_stream(f"{base}/{CURRENT}") as current:
                 base = f"{base.rstrip('/')}/{current.read().decode()}"
+        only = json.loads(self.options.get("only", "{}"))
         infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True))
         out = []
         for info in sorted(infos, key=lambda i: i.path):
@@ -125,7 +129,8 @@ class FeatherDataSource(DataSource):
                 continue
             rel = info.path[len(base.rstrip("/")) + 1:]
             parts = dict(seg.split("=", 1) for seg in rel.split("/")[:-1] if "=" in seg)
-            out.append((info.path, parts))
+            if all(parts.get(key) in values for key, values in only.items()):
+                out.append((info.path, parts))
         return out
 
     def schema(self):
@@ -165,22 +170,6 @@ class _FeatherReader(DataSourceReader):
         self.files = files
         self.types = {field.name: field.type for field in to_arrow_schema(schema)}
 
-    def _value(self, parts: dict[str, str], column: str):
-        """A file's value of a partition column, in the column's type."""
-        import pyarrow as pa
-
-        return pa.scalar(parts[column]).cast(self.types[column]).as_py()
-
-    def pushFilters(self, filters: list[Filter]):
-        """Leave out files by their partition columns; the other filters are Spark's."""
-        for wanted in filters:
-            column = wanted.attribute[0] if isinstance(wanted, (EqualTo, In)) else None
-            if column is None or not all(column in parts for _, parts in self.files):
-                yield wanted
-                continue
-            values = wanted.value if isinstance(wanted, In) else [wanted.value]
-            self.files = [(path, parts) for path, parts in self.files if self._value(parts, column) in values]
-
     def partitions(self):
         import pyarrow as pa
 
@@ -207,15 +196,14 @@ class _FeatherReader(DataSourceReader):
             for i in range(*partition.batches):
                 batch = reader.get_batch(i)
                 for key in partition.parts.keys() & self.types.keys():
-                    value = pa.scalar(self._value(partition.parts, key), self.types[key])
+                    value = pa.scalar(partition.parts[key]).cast(self.types[key])
                     batch = batch.append_column(key, pa.repeat(value, batch.num_rows))
                 yield batch.select(list(self.types))
 
 
 def register(spark: SparkSession) -> None:
-    """Make format("feather") available in this session, with filters on partition columns."""
+    """Make format("feather") available in this session."""
     spark.dataSource.register(FeatherDataSource)
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
 def partition_columns(spark: SparkSession, root: str) -> set[str]:
@@ -225,13 +213,15 @@ def partition_columns(spark: SparkSession, root: str) -> set[str]:
     return {key for _, parts in FeatherDataSource({"path": qualified(spark, root)})._files() for key in parts}
 
 
-def read_feather(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+def read_feather(spark: SparkSession, root: str, schema: StructType | None = None,
+                 only: dict[str, Sequence] | None = None) -> DataFrame:
     """Read the Feather files under `root`: the columns of the schema, or all of them.
 
-    Partition columns are texts unless the schema says otherwise.
+    Partition columns are texts unless the schema says otherwise. `only` names the values of
+    partition columns to read; files of other values are not opened.
     """
     from waitlens.sources.paths import qualified
 
     register(spark)
-    reader = spark.read.format("feather")
+    reader = spark.read.format("feather").option("only", json.dumps({k: [str(x) for x in v] for k, v in (only or {}).items()}))
     return (reader.schema(schema) if schema else reader).load(qualified(spark, root))

@@ -76,12 +76,11 @@ def read_tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def read_accounting_feather(spark: SparkSession, path: str, year: int | None = None,
-                            columns: Sequence[str] = schemas.ACCT_COLUMNS) -> DataFrame:
+                            columns: Sequence[str] = schemas.ACCT_COLUMNS, years: Sequence[int] | None = None) -> DataFrame:
     """Accounting records from Feather files, cast to the declared schema; `year` fills
     acct_year when the files are one yearly extract without that column.
 
-    Only `columns` are read. If the files lie in acct_year=... folders, a filter on the year
-    opens only its files.
+    Only `columns` are read. If the files lie in acct_year=... folders, `years` names those to open.
     """
     from pyspark.sql import functions as F
     from pyspark.sql.types import StructField, StructType
@@ -92,7 +91,7 @@ def read_accounting_feather(spark: SparkSession, path: str, year: int | None = N
     folders = partition_columns(spark, path)
     present = [schemas.ACCT_RECORDS[name] if name in folders else StructField(name, stored[name].dataType)
                for name in columns if name in stored.names]
-    raw = read_feather(spark, path, StructType(present))
+    raw = read_feather(spark, path, StructType(present), {"acct_year": years} if years is not None else None)
     cols = []
     for field in (schemas.ACCT_RECORDS[name] for name in columns):
         if field.name in raw.columns:
