@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens import cli
-from waitlens.plans import (analytics, approx, distribution, extract, history, ingest, lookup, models,
+from waitlens.plans import (analytics, approx, attempts, causes, crawls, distribution, extract, history, ingest, lookup, models,
                             publish, quality, replay, reports, requests)
 from waitlens.session import work_dir
 from waitlens.sources.readers import read_tables
@@ -322,3 +322,28 @@ def owner_first_job_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_report_restatements(read_tables(spark, folder).acct_records)
+
+
+def array_job_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.array_job_waits(read_tables(spark, folder).acct_records)
+
+
+def retry_wait_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return attempts.retry_wait_cost(read_tables(spark, folder).acct_records)
+
+
+def wait_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.wait_change_causes(_waits(spark, folder))
+
+
+def queue_switch_gains(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return causes.queue_switch_gains(t.acct_records, t.queue_info)
+
+
+def queue_wait_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.queue_wait_attribution(read_tables(spark, folder).acct_records)
+
+
+def url_verdicts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return crawls.url_verdicts_by_source(*[spark.read.parquet(f"{folder}/{name}.parquet") for name in ("crawl_pages", "url_rules")])
