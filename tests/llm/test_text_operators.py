@@ -151,6 +151,24 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     assert {r.shard for r in assign_shards(documents.limit(5), dimensions, target_bytes=10**9).collect()} == {0}
 
 
+def test_copies_that_fit_in_a_shard_stay_together(spark):
+    rng = random.Random(4)
+    texts = [f"{i} " + "x" * rng.randint(0, 300) for i in range(3000)]
+    for i, copies in enumerate([2, 3, 5, 9, 40, 120, 150]):
+        texts += [f"made-up copy {i} " * 12] * copies
+    texts += ["more than a shard " * 10] * 900
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for shards, apart in ((20, 0.03), (1000, 2.0)):
+        sizes, places = [0] * shards, {}
+        for r in assign_shards(documents, {"length": F.octet_length("text"), "id": F.col("doc_id")}, shards).collect():
+            sizes[r.shard] += r["size"]
+            places.setdefault(texts[r.id], set()).add(r.shard)
+        target = sum(sizes) / shards
+        weight = {text: texts.count(text) * (len(text) + 8) for text in places if len(places[text]) > 1}
+        assert weight and min(weight.values()) > target
+        assert max(sizes) - min(sizes) < apart * target
+
+
 def test_edited_counts_equal_a_full_count(spark):
     ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
     rng = random.Random(4)

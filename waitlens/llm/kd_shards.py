@@ -1,13 +1,17 @@
 """Shards of near-equal size from a k-d tree over document metadata.
 
-Each split of the tree runs along the cell's widest metadata
-dimension at the weighted median of bytes (or at the fraction that fits an odd number of shards),
-until every leaf holds the target bytes. Medians come from distributed histograms that are refined
-digit by digit, so no cell is ever sorted or gathered whole.
+Copies of one text stay together. Groups of copies that fill a good part of a shard are few, so they
+are placed first, the largest ones into the emptiest shards. The tree then deals out all other
+documents by what room each shard has left: each split runs along the cell's widest metadata dimension
+at the weighted median of bytes (or at the fraction that its shards have room for), until every leaf is
+one shard. Medians come from distributed histograms that are refined digit by digit, so no cell is ever
+sorted or gathered whole. Cuts are kept in a small table with a row per cell.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +19,8 @@ from waitlens.session import stored
 
 #: Bits of a coordinate: 20 of the metadata value's rank in its range, 40 of the text's hash to part ties.
 VALUE_BITS, TIE_BITS, DIGIT_BITS = 20, 40, 12
-#: Copies of one text stay in one shard unless they exceed this share of a shard.
-COPIES_SHARE = 0.02
+#: Groups of copies above this share of a shard are placed before the tree; at most its inverse per shard.
+LARGE_SHARE = 0.02
 #: Rows that one task numbers within a shard.
 SLOT_ROWS = 50_000
 
@@ -34,25 +38,46 @@ def _points(rows: DataFrame, dimensions: list[str]) -> DataFrame:
     return groups.select("point", "size", *[c.alias(x) for x, c in scaled.items()])
 
 
-def _medians(points: DataFrame, wanted: dict[int, tuple[str, float]]) -> dict[int, int]:
-    """For each cell, the least coordinate up to which its wanted number of bytes lies."""
-    along = F.coalesce(*[F.when(F.col("cell") == c, F.col(x)) for c, (x, _) in wanted.items()])
-    rows = points.where(F.col("cell").isin(list(wanted))).select("cell", "size", along.alias("at"))
-    prefix = {c: 0 for c in wanted}
-    left = {c: bytes_ for c, (_, bytes_) in wanted.items()}
+def _place_large(points: DataFrame, shards: int, target: float) -> tuple[dict[int, int], list[float]]:
+    """A shard for each large group of copies, and the room that every shard has for the rest.
+
+    There are at most `shards / LARGE_SHARE` large groups, however many documents there are.
+    """
+    large = points.where(F.col("size") > LARGE_SHARE * target).select("size", "point").collect()
+    filled, placed = [(0, shard) for shard in range(shards)], {}
+    for size, point in sorted(large, reverse=True):
+        held, shard = heapq.heappop(filled)
+        placed[point] = shard
+        heapq.heappush(filled, (held + size, shard))
+    held = [size for size, _ in sorted(filled, key=lambda x: x[1])]
+    # The rest fills the shards up to one level; those that are above it already get nothing.
+    rest, open_ = target * shards, shards
+    for size in sorted(held, reverse=True):
+        if size * open_ <= rest:
+            break
+        rest, open_ = rest - size, open_ - 1
+    level = rest / max(1, open_)
+    return placed, [max(0.0, level - size) for size in held]
+
+
+def _medians(points: DataFrame, axis: Column, cells: dict[int, tuple[int, float]]) -> dict[int, int]:
+    """For each cell, the least coordinate along its axis up to which its wanted number of bytes lies."""
+    spark = points.sparkSession
+    axes = spark.createDataFrame([(cell, number) for cell, (number, _) in cells.items()], "cell int, axis int")
+    rows = points.join(F.broadcast(axes), "cell").select("cell", "size", axis.alias("at"))
+    found = [(cell, 0, float(wanted)) for cell, (_, wanted) in cells.items()]
+    up_to = F.sum("size").over(Window.partitionBy("cell").orderBy("digit"))
     for shift in range(VALUE_BITS + TIE_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
-        above = F.shiftright("at", shift + DIGIT_BITS)
-        open_ = F.coalesce(*[F.when(F.col("cell") == c, above == p) for c, p in prefix.items()])
-        digit = F.shiftright("at", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1))
-        bins = rows.where(open_).groupBy("cell", digit.alias("digit")).agg(F.sum("size").alias("size")).collect()
-        for c in wanted:
-            own = sorted((x.digit, x.size) for x in bins if x.cell == c)
-            for digit_, size in own:
-                if size > left[c] or digit_ == own[-1][0]:
-                    prefix[c] = (prefix[c] << DIGIT_BITS) | digit_
-                    break
-                left[c] -= size
-    return prefix
+        known = spark.createDataFrame(found, "cell int, prefix long, wanted double")
+        digit = F.shiftright("at", shift).bitwiseAND(F.lit((1 << DIGIT_BITS) - 1)).alias("digit")
+        bins = rows.join(F.broadcast(known), "cell").where(F.shiftright("at", shift + DIGIT_BITS) == F.col("prefix")).groupBy(
+            "cell", "prefix", "wanted", digit).agg(F.sum("size").alias("size")).withColumn("up_to", up_to)
+        # The digit in which the wanted bytes are reached, or else the last one.
+        place = F.struct("digit", (F.col("wanted") - F.col("up_to") + F.col("size")).alias("left"))
+        reached = F.coalesce(F.min(F.when(F.col("up_to") > F.col("wanted"), place)), F.max(place))
+        rows_found = bins.groupBy("cell", "prefix").agg(reached.alias("place")).collect()
+        found = [(x.cell, (x.prefix << DIGIT_BITS) | x.place.digit, x.place.left) for x in rows_found]
+    return {cell: prefix for cell, prefix, _ in found}
 
 
 def assign_shards(documents: DataFrame, dimensions: dict[str, Column], shards: int | None = None,
@@ -61,9 +86,10 @@ def assign_shards(documents: DataFrame, dimensions: dict[str, Column], shards: i
 
     Give the number of shards or the bytes that each should hold. A document's size is its UTF-8
     bytes plus 8. `dimensions` are numeric columns by name; null counts as the least value. Equal
-    texts share a shard unless there are so many that shards would become unequal; those are dealt
-    out by id. A null text has size 8 and the checksum of an empty one. Repeated rows count apart.
+    texts share a shard; only those that exceed a whole shard are dealt out by id. A null text has
+    size 8 and the checksum of an empty one. Repeated rows count apart.
     """
+    dimensions = {f"axis_{i}": value for i, value in enumerate(dimensions.values())}
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = stored(documents.select(
         F.col(id_column).alias("id"), (F.octet_length(text) + 8).cast("long").alias("size"),
@@ -71,31 +97,39 @@ def assign_shards(documents: DataFrame, dimensions: dict[str, Column], shards: i
         *[value.cast("double").alias(name) for name, value in dimensions.items()]), "document-metadata")
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, round(total / target_bytes))
-    most = max(1.0, COPIES_SHARE * total / shards)
-    heavy = rows.groupBy("text_hash").agg(F.ceil(F.sum("size") / most).alias("parts")).where("parts > 1")
+    target = max(1.0, total / shards)
+    too_large = rows.groupBy("text_hash").agg(F.sum("size").alias("copies")).where(F.col("copies") > target).select(
+        "text_hash", F.ceil(F.col("copies") / (LARGE_SHARE * target)).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
-    rows = stored(rows.join(heavy, "text_hash", "left").withColumn("point", F.xxhash64("text_hash", part))
+    rows = stored(rows.join(too_large, "text_hash", "left").withColumn("point", F.xxhash64("text_hash", part))
                   .drop("parts", "text_hash"), "sharding-rows")
     points = stored(_points(rows, list(dimensions)), "sharding-points")
 
-    points = points.withColumn("cell", F.lit(0))  # a cell is named by its first shard
+    placed, room = _place_large(points, shards, target)
+    large = points.sparkSession.createDataFrame(list(placed.items()), "point long, shard int")
+    points = points.join(F.broadcast(large), "point", "left_anti").withColumn("cell", F.lit(0))  # a cell is named by its first shard
+    axis = F.element_at(F.array(*dimensions), F.col("axis"))
     open_cells = {0: shards} if shards > 1 else {}
     while open_cells:
-        spread = points.where(F.col("cell").isin(list(open_cells))).groupBy("cell").agg(
+        cells = points.sparkSession.createDataFrame([(cell,) for cell in open_cells], "cell int")
+        spread = points.join(F.broadcast(cells), "cell").groupBy("cell").agg(
             F.sum("size").alias("size"), *[(F.max(x) - F.min(x)).alias(x) for x in dimensions]).collect()
-        wanted = {x.cell: (max(dimensions, key=lambda name: x[name]), x["size"] * (open_cells[x.cell] // 2) / open_cells[x.cell])
-                  for x in spread}
+        wanted, below = {}, {}
+        for x in spread:
+            lower = open_cells[x.cell] // 2
+            lower_room, all_room = sum(room[x.cell:x.cell + lower]), sum(room[x.cell:x.cell + open_cells[x.cell]])
+            widest = max(range(len(dimensions)), key=lambda i: x[list(dimensions)[i]])
+            wanted[x.cell] = widest + 1, x["size"] * lower_room / (all_room or 1.0)
+            below |= {x.cell: lower, x.cell + lower: open_cells[x.cell] - lower}
         if not wanted:
             break
-        cell, below = F.col("cell"), {}
-        for c, cut in _medians(points, wanted).items():
-            lower = open_cells[c] // 2
-            cell = F.when((F.col("cell") == c) & (F.col(wanted[c][0]) >= cut), F.lit(c + lower)).otherwise(cell)
-            below |= {c: lower, c + lower: open_cells[c] - lower}
-        points = stored(points.withColumn("cell", cell), "sharding-points")
-        open_cells = {c: n for c, n in below.items() if n > 1}
-    placed = rows.join(points.select("point", F.col("cell").alias("shard")), "point")
-    return _number_slots(placed).select("id", "size", "text_crc32", "shard", "slot")
+        cuts = [(cell, wanted[cell][0], cut, cell + below[cell]) for cell, cut in _medians(points, axis, wanted).items()]
+        table = points.sparkSession.createDataFrame(cuts, "cell int, axis int, cut long, upper int")
+        side = F.when(axis >= F.col("cut"), F.col("upper")).otherwise(F.col("cell"))
+        points = stored(points.join(F.broadcast(table), "cell", "left").select("point", "size", *dimensions, side.alias("cell")), "sharding-points")
+        open_cells = {cell: n for cell, n in below.items() if n > 1}
+    shard_of = points.select("point", F.col("cell").alias("shard")).union(large)
+    return _number_slots(rows.join(shard_of, "point")).select("id", "size", "text_crc32", "shard", "slot")
 
 
 def _number_slots(rows: DataFrame) -> DataFrame:
