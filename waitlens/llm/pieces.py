@@ -21,13 +21,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from waitlens.llm import hashing
 from waitlens.llm.frames import as_bytes, with_arrow_column
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: Regions below e**-60 of all paths vanish in the rounding of the sums they belong to.
 NEGLIGIBLE = 60.0
 WORD = re.compile(rb" +[^ ]*|[^ ]+")
@@ -110,9 +111,11 @@ class Lattice:
         rest = np.flatnonzero(heads & ~single)  # characters without a piece are spelt in bytes
         arcs.append((rest, size[rest], np.full(len(rest), -1), size[rest] * vocabulary.floor))
         start, length, piece, weight = (np.concatenate(x) for x in zip(*arcs))
+        arcs.clear()
         order = np.argsort(start, kind="stable")
-        start, length, piece, weight = start[order], length[order], piece[order], weight[order]
-        first = np.searchsorted(start, np.arange(len(data) + 1))
+        start, length, piece = (x[order].astype(np.int32) for x in (start, length, piece))
+        weight = weight[order]
+        first = np.searchsorted(start, np.arange(len(data) + 1, dtype=np.int32)).astype(np.int32)
         onward = np.zeros(len(data) + 1)  # log of the summed weights of all ways to the word's end
         nearest = left[start].astype(np.uint16 if left.max() < 1 << 16 else np.int64)
         order = np.argsort(nearest, kind="stable")
@@ -294,10 +297,10 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str, name: str = "decod
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batch: pa.RecordBatch) -> pa.Array:
-        pieces = _vocabulary(shared.value).pieces
         lists = batch[ids]
-        flat, ends = lists.flatten().to_pylist(), np.cumsum([x or 0 for x in lists.value_lengths().to_pylist()]).tolist()
-        texts = [b"".join([pieces[i] for i in flat[a:b]])[1:].decode(errors="replace") for a, b in zip([0, *ends], ends)]
-        return pa.array([text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())], pa.string())
+        pieces = pa.array(_vocabulary(shared.value).pieces, pa.binary()).take(lists.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        spelt = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"").to_pylist()
+        return pa.array([text[1:].decode(errors="replace") if valid else None for text, valid in zip(spelt, lists.is_valid().to_pylist())], pa.string())
 
     return with_arrow_column(encoded, name, "string", decode, BATCH_BYTES)

@@ -82,16 +82,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its encoding, whether it decodes to the text again, and two sampled segmentations."""
+    """Per document: its piece ids, whether they decode to the text again, and two sampled segmentations."""
     model = piece_model()
-    samples = F.transform("pieces.samples", lambda x: F.struct(
-        F.size(x["ids"]).alias("n_pieces"), F.xxhash64(x["ids"]).alias("ids_hash"), x["log_probability"].alias("log_probability"),
-        x["inclusion"].alias("inclusion")))
-    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).select(
-        "doc_id", "text", F.col("pieces.ids").alias("ids"), samples.alias("samples"))
+    encoded = encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model).select("doc_id", "text", "pieces.*")
     return decode_pieces(encoded, model, "ids").select(
-        "doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "samples")
+        "doc_id", "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "samples")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
