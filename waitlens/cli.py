@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waitlens import build_session
 from waitlens.functions.calendar import MONTHS
 from waitlens.plans import reports
-from waitlens.plans.publish import latest_month, read_published
+from waitlens.plans.counts import read_counts
+from waitlens.plans.publish import latest_month
 
 
 def report_table(spark: SparkSession, root: str, year: int, month_num: int) -> DataFrame:
-    """The table's numbered lines, from that year's published partitions only."""
-    return reports.monthly_report_lines(read_published(spark, root), year, month_num)
+    """The table's numbered lines, from that year's counts of waits only."""
+    return reports.monthly_report_lines(read_counts(spark, root), year, month_num)
 
 
 def main() -> None:

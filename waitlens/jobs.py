@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens import cli
-from waitlens.plans import (analytics, approx, attempts, causes, crawls, distribution, extract, history, ingest, lookup, models,
+from waitlens.plans import (analytics, approx, attempts, causes, counts, crawls, distribution, extract, history, ingest, lookup, models,
                             publish, quality, replay, reports, requests)
-from waitlens.session import work_dir
+from waitlens.session import stored, work_dir
 from waitlens.sources.readers import read_tables
 
 
@@ -19,6 +19,15 @@ def _waits(spark: SparkSession, folder: str) -> DataFrame:
     return publish.published_waits(t.acct_records, t.queue_info, t.legacy_waits)
 
 
+def _counted_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of equal waits, computed and stored once for jobs that look at them many times."""
+    return stored(counts.count_waits(_waits(spark, folder)), "wait-counts")
+
+
+def wait_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return counts.count_waits(_waits(spark, folder))
+
+
 def ingest_accounting_records(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_accounting_records(read_tables(spark, folder).acct_records)
 
@@ -273,27 +282,27 @@ def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_report_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return requests.answer_report_requests(t.report_requests, _waits(spark, folder))
+    return requests.answer_report_requests(t.report_requests, _counted_waits(spark, folder))
 
 
 def request_top_queues(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return requests.request_top_queues(t.report_requests, _waits(spark, folder))
+    return requests.request_top_queues(t.report_requests, _counted_waits(spark, folder))
 
 
 def request_core_group_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return requests.request_core_group_counts(t.report_requests, _waits(spark, folder))
+    return requests.request_core_group_counts(t.report_requests, _counted_waits(spark, folder))
 
 
 def request_daily_medians(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return requests.request_daily_medians(t.report_requests, _waits(spark, folder))
+    return requests.request_daily_medians(t.report_requests, _counted_waits(spark, folder))
 
 
 def request_overview_charts(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
-    return requests.request_overview_charts(t.report_requests, _waits(spark, folder))
+    return requests.request_overview_charts(t.report_requests, _counted_waits(spark, folder))
 
 
 def first_job_flag_revisions(spark: SparkSession, folder: str) -> DataFrame:

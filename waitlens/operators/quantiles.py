@@ -9,17 +9,20 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+#: Column that says for how many equal rows a row stands.
+COUNTED = "counted"
 
-def exact_percentile(value: str, p) -> Column:
-    """Exact interpolated percentile(s) of a column."""
-    return F.percentile(F.col(value), p)
 
+def times(rows: DataFrame) -> Column:
+    """For how many rows each one stands: one, unless the table holds counts of equal rows."""
+    return F.col(COUNTED) if COUNTED in rows.columns else F.lit(1)
 
-def weighted_percentile(value: str, p: float, count: str) -> Column:
-    """Exact interpolated percentile of values that each stand for `count` rows."""
-    return F.percentile(F.col(value), F.lit(p), F.col(count))
+
+def exact_percentile(value: str, p, count: Column | None = None) -> Column:
+    """Exact interpolated percentile(s) of a column, whose values may each stand for `count` rows."""
+    return F.percentile(F.col(value), p) if count is None else F.percentile(F.col(value), p, count)
 
 
 def twice(median: Column) -> Column:

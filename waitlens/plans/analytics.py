@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from waitlens.functions import calendar
 from waitlens.functions.runtime import requested_runtime_seconds, runtime_band
-from waitlens.operators.quantiles import exact_percentile, twice
+from waitlens.operators.quantiles import exact_percentile, times, twice
 from waitlens.operators.sweep import count_open_intervals
 from waitlens.plans import extract
 from waitlens.plans.ingest import ingest_accounting_records
@@ -17,8 +17,8 @@ MONTH_CLASS = ["year", "month_num", "job_class"]
 
 def _median_and_count(rows: DataFrame, keys: list[str], value: str = WAIT) -> DataFrame:
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("jobs"),
-        (twice(exact_percentile(value, 0.5)) / F.lit(2.0)).alias("median_wait"))
+        F.sum(times(rows)).alias("jobs"),
+        (twice(exact_percentile(value, 0.5, times(rows))) / F.lit(2.0)).alias("median_wait"))
 
 
 def emitted_first_jobs(raw: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def wait_percentiles_by_class_month(waits: DataFrame) -> DataFrame:
     """Exact 50th, 90th and 99th percentile waits per month and class."""
     rows = waits.where(F.col("month_num").isNotNull())
     stats = rows.groupBy(*MONTH_CLASS).agg(
-        exact_percentile(WAIT, [0.5, 0.9, 0.99]).alias("_p"), F.count(F.lit(1)).alias("jobs"))
+        exact_percentile(WAIT, [0.5, 0.9, 0.99], times(rows)).alias("_p"), F.sum(times(rows)).alias("jobs"))
     return stats.select(*MONTH_CLASS, F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"),
                         F.col("_p")[2].alias("p99"), "jobs")
 
@@ -46,9 +46,9 @@ def queue_month_median_matrix(waits: DataFrame) -> DataFrame:
     keys = MONTH_CLASS + ["qname"]
     rows = waits.where(F.col("month_num").isNotNull())
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("jobs"),
-        (twice(exact_percentile(WAIT, 0.5)) / F.lit(2.0)).alias("median_wait"),
-        (F.sum(WAIT) / F.count(F.lit(1))).cast("double").alias("mean_wait"))
+        F.sum(times(rows)).alias("jobs"),
+        (twice(exact_percentile(WAIT, 0.5, times(rows))) / F.lit(2.0)).alias("median_wait"),
+        (F.sum(F.col(WAIT) * times(rows)) / F.sum(times(rows))).cast("double").alias("mean_wait"))
 
 
 def queue_class_wait_gap(waits: DataFrame) -> DataFrame:
@@ -116,9 +116,10 @@ SLA_THRESHOLDS = [("within_1m", 60), ("within_5m", 300), ("within_15m", 900), ("
 def wait_sla_shares(waits: DataFrame) -> DataFrame:
     """Per month and class, the share of first jobs started within each threshold."""
     rows = waits.where(F.col("month_num").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("jobs")]
+    jobs = F.sum(times(rows))
+    aggs = [jobs.alias("jobs")]
     for name, limit in SLA_THRESHOLDS:
-        aggs.append(F.avg(F.when(F.col(WAIT) <= limit, 1.0).otherwise(0.0)).alias(name))
+        aggs.append((F.sum(F.when(F.col(WAIT) <= limit, times(rows)).otherwise(0)) / jobs).alias(name))
     return rows.groupBy(*MONTH_CLASS).agg(*aggs)
 
 

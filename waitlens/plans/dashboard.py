@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from waitlens.functions import calendar
-from waitlens.plans import distribution, publish, reports
+from waitlens.plans import counts, distribution, publish, reports
 
-# Tables the dashboard reads, each computed from the published W.
+# Tables the dashboard reads that need no single jobs: each comes from the stored counts of waits.
 DASHBOARD_TABLES = {
     "wait_summary": reports.wait_summary,
     "wait_summary_text": reports.wait_summary_text,
@@ -23,13 +23,16 @@ DASHBOARD_TABLES = {
     "equal_width_core_bins": distribution.equal_width_core_bins,
     "box_stats_by_day": distribution.box_stats_by_day,
     "box_stats_by_core_bin": distribution.box_stats_by_core_bin,
-    "sample_capped": distribution.sample_capped,
-    "sample_keep_outliers": distribution.sample_keep_outliers,
     "wait_range_bounds": reports.wait_range_bounds,
     "period_coverage": reports.period_coverage,
     "latest_period": reports.latest_period,
     "filter_options": reports.filter_options,
 }
+# Tables of single jobs, from the published W.
+JOB_TABLES = {
+    "sample_capped": distribution.sample_capped,
+    "sample_keep_outliers": distribution.sample_keep_outliers,
+}
 
 
 def page_warnings(waits: DataFrame) -> DataFrame:
@@ -46,14 +49,16 @@ def dashboard_precompute(spark: SparkSession, raw: DataFrame, queue_info: DataFr
     manifest of (table, rows) read back from what was written."""
     root = out_root.rstrip("/")
     publish.write_published(publish.published_waits(raw, queue_info, legacy), f"{root}/published")
+    counts.update_counts(spark, f"{root}/published")
     waits = publish.read_published(spark, f"{root}/published")
-    tables = dict(DASHBOARD_TABLES, page_warnings=page_warnings)
-    for name, build in tables.items():
-        build(waits).write.mode("overwrite").parquet(f"{root}/{name}")
+    counted = counts.read_counts(spark, f"{root}/published")
+    tables = {name: build(counted) for name, build in dict(DASHBOARD_TABLES, page_warnings=page_warnings).items()}
+    tables |= {name: build(waits) for name, build in JOB_TABLES.items()}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
     manifest = None
     written = {"published": waits} | {name: spark.read.parquet(f"{root}/{name}") for name in tables}
     for name, table in written.items():
-        counted = table.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows")
-        manifest = counted if manifest is None else manifest.unionByName(counted)
+        size = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        manifest = size if manifest is None else manifest.unionByName(size)
     return manifest

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from waitlens.functions import calendar
 from waitlens.functions.rounding import floor_div
-from waitlens.operators.boxplot import box_stats, quartiles
+from waitlens.operators.boxplot import box_stats, in_unit, quartiles
+from waitlens.operators.quantiles import times
 from waitlens.operators.sampling import sample_per_group
 from waitlens.plans import selection as S
 
@@ -42,7 +45,7 @@ def mpi_rows_with_bins(waits: DataFrame) -> DataFrame:
 def equal_width_core_bins(waits: DataFrame) -> DataFrame:
     """Up to ten equal-width core bins per MPI selection and the first jobs in each."""
     rows = S.tag_selections(waits, ["mpi"])
-    hist = rows.groupBy(*MPI_SEL, "slots").agg(F.count(F.lit(1)).alias("_n"))
+    hist = rows.groupBy(*MPI_SEL, "slots").agg(F.sum(times(rows)).alias("_n"))
     bounds = hist.groupBy(*MPI_SEL).agg(F.min("slots").alias("_lo"), F.max("slots").alias("_hi"))
     binned = hist.join(bounds, MPI_SEL).select(*MPI_SEL, "_n", *_bin_columns())
     out = binned.groupBy(*MPI_SEL, "bin_index", "bin_lo", "bin_hi").agg(
@@ -67,42 +70,42 @@ def iqr_outliers(waits: DataFrame) -> DataFrame:
                           (F.col("_q3") / F.lit(3600.0)).alias("q3"))
 
 
-def _daily_rows(waits: DataFrame) -> DataFrame:
-    """Overview rows of real days with their month's unit: minutes when its largest wait is at
-    most 5400 s, hours otherwise."""
+DAY = ["year", "month_num", "day"]
+
+
+def _daily_boxes(rows: DataFrame, figures: Callable[[DataFrame, list[str], str], DataFrame]) -> DataFrame:
+    """Figures of each day in seconds, with their month's unit and its length: minutes when the month's
+    longest wait is at most 5400 s, hours otherwise."""
+    longest = F.max("longest").over(Window.partitionBy("year", "month_num"))
+    minutes = longest <= LONGEST_IN_MINUTES
+    return figures(rows, DAY, WAIT).withColumns({
+        "unit": F.when(minutes, F.lit("min")).otherwise(F.lit("hour")),
+        "_seconds": F.when(minutes, F.lit(60.0)).otherwise(F.lit(3600.0))})
+
+
+def _real_days(waits: DataFrame) -> DataFrame:
     rows = S.tag_selections(waits, ["overview"], ["all"])
-    rows = rows.where(calendar.real_date(F.col("year"), F.col("month_num"), F.col("day")).isNotNull())
-    peak = rows.groupBy("year", "month_num").agg(F.max(WAIT).alias("_max"))
-    rows = rows.join(peak, ["year", "month_num"])
-    unit = F.when(F.col("_max") <= LONGEST_IN_MINUTES, F.lit("min")).otherwise(F.lit("hour"))
-    return rows.withColumn("unit", unit)
+    return rows.where(calendar.real_date(F.col("year"), F.col("month_num"), F.col("day")).isNotNull())
 
 
 def box_stats_by_day(waits: DataFrame) -> DataFrame:
     """Overview box-plot figures per real day, in the month's unit."""
-    rows = _daily_rows(waits)
-    divisor = F.when(F.col("unit") == "min", F.lit(60.0)).otherwise(F.lit(3600.0))
-    stats = box_stats(rows, ["year", "month_num", "day", "unit"], WAIT, divisor)
-    return stats.select("year", "month_num", "day", "unit", "q1", "median", "q3", "whisker_lo",
-                        "whisker_hi", "outliers", "jobs")
+    boxes = _daily_boxes(_real_days(waits), box_stats)
+    return boxes.select(*DAY, "unit", *in_unit(F.col("_seconds")), "outliers", "jobs")
 
 
 def daily_box_outliers(waits: DataFrame) -> DataFrame:
     """The single jobs beyond the whiskers of the overview's daily box plot, in the month's unit."""
-    rows = _daily_rows(waits)
-    day = ["year", "month_num", "day"]
-    fenced = rows.join(quartiles(rows, day, WAIT), day)
+    rows = _real_days(waits)
+    fenced = rows.join(_daily_boxes(rows, quartiles), DAY)
     outside = (F.col(WAIT) < F.col("_lo_fence")) | (F.col(WAIT) > F.col("_hi_fence"))
-    divisor = F.when(F.col("unit") == "min", F.lit(60.0)).otherwise(F.lit(3600.0))
-    return fenced.where(outside).select(*day, "job_number", "unit", (F.col(WAIT) / divisor).alias("wait_display"))
+    return fenced.where(outside).select(*DAY, "job_number", "unit", (F.col(WAIT) / F.col("_seconds")).alias("wait_display"))
 
 
 def box_stats_by_core_bin(waits: DataFrame) -> DataFrame:
     """MPI box-plot figures in hours per equal-width core bin."""
-    rows = mpi_rows_with_bins(waits)
-    stats = box_stats(rows, MPI_SEL + ["bin_index", "bin_label"], WAIT, 3600.0)
-    return stats.select(*MPI_SEL, "bin_index", "bin_label", "q1", "median", "q3", "whisker_lo",
-                        "whisker_hi", "outliers", "jobs")
+    keys = [*MPI_SEL, "bin_index", "bin_label"]
+    return box_stats(mpi_rows_with_bins(waits), keys, WAIT).select(*keys, *in_unit(F.lit(3600.0)), "outliers", "jobs")
 
 
 SAMPLE_COLUMNS = ["job_type", WAIT, "day", "month", "job_number", "year", "slots"]
@@ -144,7 +147,7 @@ def wait_histogram_log_bins(waits: DataFrame) -> DataFrame:
         label_expr = (F.when(cond, F.lit(label)) if label_expr is None
                       else label_expr.when(cond, F.lit(label)))
     counted = (waits.groupBy("year", "job_class", bin_expr.alias("bin"), label_expr.alias("bin_label"))
-               .agg(F.count(F.lit(1)).alias("jobs")))
+               .agg(F.sum(times(waits)).alias("jobs")))
     total = F.sum("jobs").over(Window.partitionBy("year", "job_class"))
     return counted.select("year", "job_class", F.col("bin").cast("int").alias("bin"), "bin_label",
                           "jobs", (F.col("jobs") / total).alias("share"))

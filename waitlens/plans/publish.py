@@ -203,8 +203,11 @@ def publish_all(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, lega
 
 def publish(spark: SparkSession, raw: DataFrame, queue_info: DataFrame, legacy: DataFrame,
             root: str, export_root: str | None = None) -> dict:
-    """The publish job: build W, write it, report missing years, optionally export."""
+    """The publish job: build W, write it, count its waits for reports, report missing years, optionally export."""
+    from waitlens.plans.counts import update_counts
+
     publish_all(spark, raw, queue_info, legacy, root)
+    update_counts(spark, root)
     published = read_published(spark, root)
     report = {"missing_years": sorted(r["year"] for r in missing_years(raw, legacy).collect())}
     if export_root:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from waitlens.plans import extract, publish
+from waitlens.plans import counts, extract, publish
 from waitlens.plans.ingest import ingest_accounting_records
 from waitlens.plans.lookup import queue_class_lookup
 from waitlens.session import stored
@@ -79,7 +79,9 @@ def scheduled_refresh(spark: SparkSession, raw: DataFrame, queue_info: DataFrame
                       legacy: DataFrame, root: str, export_root: str | None = None,
                       year: int | None = None) -> DataFrame:
     """The scheduled job: publish W if it has never been published, then refresh the latest
-    accounting year (or `year`) and re-export the class files."""
+    accounting year (or `year`), re-export the class files and count the waits of what changed."""
     if versions.read_version(spark, root) is None:
         publish.publish_all(spark, raw, queue_info, legacy, root)
-    return refresh_year(spark, raw, queue_info, root, year, export_root)
+    table = refresh_year(spark, raw, queue_info, root, year, export_root)
+    counts.update_counts(spark, root)
+    return table

@@ -4,6 +4,8 @@ Medians are exact: each report first counts rows per (group, wait) and takes Spa
 `percentile` over that histogram, so partial aggregation happens before any shuffle and a hot
 group costs memory per distinct wait, not per row. Display texts are rounded half up from
 exact integer ratios (see `functions.rounding`).
+
+All but the row by row list also take counts of equal waits (see `plans.counts`) in place of W.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from waitlens.functions import calendar, classify
 from waitlens.functions.core_groups import (CORE_GROUPS, core_group_label, core_group_order)
 from waitlens.functions.rounding import decimal_text, round_half_up, scaled_value
 from waitlens.functions.text import minutes_text, seconds_text
-from waitlens.operators.quantiles import exact_percentile, twice, weighted_percentile
+from waitlens.operators.quantiles import exact_percentile, times, twice
 from waitlens.plans import selection as S
 
 WAIT = "first_job_waiting_time"
@@ -23,11 +25,11 @@ WAIT = "first_job_waiting_time"
 def _wait_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     """jobs, min, max, sum and twice the median of the wait per key, in seconds."""
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("jobs"),
+        F.sum(times(rows)).alias("jobs"),
         F.min(WAIT).alias("_min"),
         F.max(WAIT).alias("_max"),
-        F.sum(WAIT).alias("_sum"),
-        twice(exact_percentile(WAIT, 0.5)).alias("_median2"),
+        F.sum(F.col(WAIT) * times(rows)).alias("_sum"),
+        twice(exact_percentile(WAIT, 0.5, times(rows))).alias("_median2"),
     )
 
 
@@ -93,10 +95,10 @@ def monthly_class_report_text(waits: DataFrame) -> DataFrame:
 
 def monthly_class_report_for_period(spark: SparkSession, published_root: str, year: int,
                                     month_num: int) -> DataFrame:
-    """The four class lines of one month, reading only that year's published partitions."""
-    from waitlens.plans.publish import read_published
+    """The four class lines of one month, reading only that year's counts of waits."""
+    from waitlens.plans.counts import read_counts
 
-    waits = read_published(spark, published_root).where(
+    waits = read_counts(spark, published_root).where(
         (F.col("year") == year) & (F.col("month_num") == month_num))
     return monthly_class_report(waits)
 
@@ -191,8 +193,8 @@ def median_by_class(waits: DataFrame) -> DataFrame:
             .withColumn("oclass", classify.overview_class(F.col("job_class"))))
     keys = ["year", "month_num", "oclass"]
     stats = rows.groupBy(*keys).agg(
-        twice(exact_percentile("_hundredths", 0.5)).alias("_m2"),
-        F.count(F.lit(1)).alias("jobs"))
+        twice(exact_percentile("_hundredths", 0.5, times(rows))).alias("_m2"),
+        F.sum(times(rows)).alias("jobs"))
     tenths = round_half_up(F.col("_m2"), F.lit(200), 1)
     return stats.select(
         "year", "month_num", F.col("oclass").alias("job_class"),
@@ -217,18 +219,15 @@ def median_by_queue(waits: DataFrame) -> DataFrame:
                         F.row_number().over(order).cast("int").alias("position"))
 
 
-def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str, int],
-                   count: str | None = None) -> DataFrame:
+def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str, int]) -> DataFrame:
     """The k queues with the highest median plus an 'others' bar per report.
 
     `rows` are selection rows with `queue_key` and a `page` column; `others` is the exact
     median over the rows of the remaining queues (a median of rows, not of medians) and is
     present only when a report has more than k queues. A real queue of that name then shares
-    the bar, whatever its rank. `count` names a column that says for how many rows each one
-    stands. Output keeps `_median2` (twice the median in seconds) for exact display rounding.
+    the bar, whatever its rank. Output keeps `_median2` (twice the median in seconds) for exact display rounding.
     """
-    median = weighted_percentile(WAIT, 0.5, count) if count else exact_percentile(WAIT, 0.5)
-    stats = [twice(median).alias("_median2"), (F.sum(count) if count else F.count(F.lit(1))).alias("jobs")]
+    stats = [twice(exact_percentile(WAIT, 0.5, times(rows))).alias("_median2"), F.sum(times(rows)).alias("jobs")]
     keys = report_keys + ["queue_key"]
     groups = rows.groupBy(*keys).agg(*stats)
     k_expr = None
@@ -355,7 +354,7 @@ def period_coverage(waits: DataFrame) -> DataFrame:
     """Rows per (class, year, month) with data, ignoring queue and core filters."""
     return (waits.where(F.col("month_num").isNotNull() & F.col("job_class").isin(*classify.CLASSES))
             .groupBy("job_class", "year", "month_num")
-            .agg(F.count(F.lit(1)).alias("jobs")))
+            .agg(F.sum(times(waits)).alias("jobs")))
 
 
 def latest_period(waits: DataFrame) -> DataFrame:
