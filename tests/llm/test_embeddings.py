@@ -61,3 +61,43 @@ def test_pairs_are_found_among_vectors_that_share_a_direction(spark):
     graph = embedding_links._settle(embedding_links._best(graph, 6), vectors, 6)
     found = {(x.a, x.b) for x in graph.collect()}
     assert np.mean([(a, b) in found or (b, a) in found for a, b in pairs.tolist()]) >= 0.98
+
+
+def test_large_groups_are_counted_by_their_angles(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(12)
+    # A tight core, a looser ring and a long chain that leads away from them, all in one component.
+    rows = [centre + 0.02 * rng.standard_normal(12) for _ in range(200)] + [centre + 0.2 * rng.standard_normal(12) for _ in range(150)]
+    aside = rng.standard_normal(12)
+    rows += [centre + step * 0.05 * aside for step in range(60)]
+    unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
+    copies = np.array([1 + i % 3 for i in range(len(rows))])
+    data = [(7, i, int(copies[i]), x.tobytes()) for i, x in enumerate(rows)]
+    members = spark.createDataFrame(data, "component long, id long, copies long, vector binary")
+    links = unit @ unit.T >= 0.98
+    np.fill_diagonal(links, False)
+    assert {x.id: x.others for x in embedding_links._count_links(members, 0.98).collect()} == dict(enumerate((links @ copies).tolist()))
+
+
+def test_planted_copies_tell_what_a_search_misses(spark):
+    rng = np.random.default_rng(6)
+    rows = spark.createDataFrame([(i, 0, rng.standard_normal(24).tobytes()) for i in range(300)], "id long, cell long, vector binary")
+    planted = embedding_links._planted(rows, 0.98)
+    back = {x.id: x.origin for x in planted.collect()}
+    assert set(back) == set(range(300, 600)) and set(back.values()) == set(range(300))
+    half = spark.createDataFrame([(a, b if a % 2 else (b + 1) % 300, 0.982) for a, b in back.items()], embedding_links.EDGES)
+    assert embedding_links._planted_recall(half, planted, 0.98, 6) == 0.5
+    assert embedding_links._planted_recall(half, planted, 0.98, 1) == 1.0  # full lists of links are enlarged later
+
+
+def test_rare_links_are_found(spark):
+    rng = np.random.default_rng(7)
+    rows = rng.standard_normal((4000, 32)) + 1.5
+    for i in range(5):
+        rows[3000 + i] = rows[i] + 0.15 * rng.standard_normal(32)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = {(int(a), int(b)) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))}
+    assert len(pairs) == 5
+    frame = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    assert {(x.component, x.id) for x in link_embeddings(frame).where("n_links > 0 and component <> id").collect()} == pairs

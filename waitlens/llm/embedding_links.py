@@ -3,10 +3,10 @@
 Every vector keeps a list of its most similar vectors of the same label. A first graph comes from
 vectors that stand next to each other when sorted by random hyperplane codes, taken around the mean
 of their label. Then neighbours of a common neighbour are compared with each other, and better ones
-replace worse ones, until few lists change. Lists that hold
-only links are saturated; they are enlarged to their whole component, compared in blocks. A brute
-force audit of sampled vectors, in which every group weighs about the same, decides whether another
-turn with longer lists is needed.
+replace worse ones, until few lists change. Lists that hold only links are saturated; they are
+enlarged to their whole component, of which only what angles leave open is compared. Another turn with
+longer lists follows unless planted near copies are found again and a brute force audit of sampled
+vectors, in which every group weighs about the same, agrees.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ NEIGHBOURS = 6
 ORDERS, REACH = 6, 24
 #: Neighbours meet again until no more than this share of the listed ones is new.
 SETTLED = 0.01
-#: Vectors of one component that are compared at once.
-BLOCK_ROWS = 1000
+#: Vectors of one component that are compared at once, and rings that the widest linked angle is cut into.
+BLOCK_ROWS, RINGS = 1000, 32
+#: Near copies that are planted to measure how many links are found.
+PLANTED = 1000
 #: Vectors that the audit draws first, those with links that it needs, and where it stops drawing.
 AUDIT_ROWS, AUDIT_LINKED, AUDIT_MOST = 1000, 200, 15_000
 AUDIT_BLOCK, AUDIT_RECALL = 500, 0.98
@@ -92,7 +94,7 @@ def _with_means(vectors: DataFrame) -> DataFrame:
 
     sums = vectors.select("cell", "vector").mapInArrow(add, "cell long, total binary, rows long")
     means = stored(sums.groupBy("cell").applyInArrow(merge, "cell long, mean binary"), "cell-means")
-    return vectors.join(means, "cell").select("id", "cell", "vector", "mean")
+    return vectors.join(means, "cell")
 
 
 def _neighbours_in_order(vectors: DataFrame, order: int, bits: int, keep: int) -> DataFrame:
@@ -175,20 +177,64 @@ def _settle(graph: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
             return graph
 
 
-def _count_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """How many vectors each member of a component links to: blocks of members, each pair of blocks once."""
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-        "block", "id", "copies", "vector")
+def _in_rings(members: DataFrame, threshold: float) -> DataFrame:
+    """Members of components with their ring: the angle to the component's mean, in parts of the widest linked angle.
+
+    Components of one block need no rings; all their members are in the one that is compared with itself.
+    """
+    width = math.acos(threshold) / RINGS
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rings = []
+            for row, mean in zip(_unit_rows(batch["vector"]), batch["mean"].to_pylist()):
+                mean = np.frombuffer(mean)
+                length = np.linalg.norm(mean)
+                rings.append(int(math.acos(min(1.0, max(-1.0, row @ mean / length))) / width) if length > 1e-6 else RINGS)
+            yield pa.RecordBatch.from_arrays([*[batch[x] for x in ("cell", "id", "copies", "vector")], pa.array(rings, pa.int64())],
+                                             ["component", "id", "copies", "vector", "ring"])
+
+    large = members.groupBy("component").count().where(F.col("count") > BLOCK_ROWS).select("component")
+    ringed = _with_means(members.join(large, "component").withColumnRenamed("component", "cell")).mapInArrow(
+        find, "component long, id long, copies long, vector binary, ring long")
+    small = members.join(large, "component", "left_anti").select("component", "id", "copies", "vector", F.lit(RINGS).cast("long").alias("ring"))
+    return stored(ringed.union(small), "rings")
+
+
+def _count_links(members: DataFrame, threshold: float) -> DataFrame:
+    """How many vectors each member of a component links to.
+
+    Two vectors are no further apart than both angles to a third together, and no closer than the
+    difference. So most rings of a large component are all linked or not at all, and sums of copies
+    do for them; blocks of the other rings are compared, each pair of blocks once. One ring of slack
+    covers rounding.
+    """
+    ringed = _in_rings(members, threshold)
+    rings = stored(ringed.groupBy("component", "ring").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"), F.sum("copies").alias("total")), "ring-sizes")
+    pairs = rings.select("component", "ring").join(
+        rings.select("component", F.col("ring").alias("other"), F.col("blocks").alias("other_blocks"), "total"), "component")
+    linked = F.col("ring") + F.col("other") + 2 < RINGS
+    sums = pairs.where(linked).groupBy("component", "ring").agg(F.sum("total").alias("total"))
+    proven = ringed.join(sums, ["component", "ring"]).select(
+        "id", (F.col("total") - F.when(2 * F.col("ring") + 2 < RINGS, F.col("copies")).otherwise(0)).alias("others"))
+
+    open_pairs = pairs.where(~linked & (F.abs(F.col("ring") - F.col("other")) <= RINGS + 1))
+    place = lambda ring, block: F.shiftleft(ring, 32) + block
+    own = ringed.join(rings.select("component", "ring", "blocks"), ["component", "ring"]).withColumn(
+        "place", place(F.col("ring"), F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    met = own.join(open_pairs.select("component", "ring", "other", "other_blocks"), ["component", "ring"]).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_blocks") - 1))).withColumn(
+        "other_place", place(F.col("other"), F.col("block"))).select(
+        "component", F.least("place", "other_place").alias("first"), F.greatest("place", "other_place").alias("second"),
+        "place", "id", "copies", "vector")
 
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids, copies, block = (table[x].to_numpy() for x in ("id", "copies", "block"))
+        ids, copies, place = (table[x].to_numpy() for x in ("id", "copies", "place"))
         rows = _unit(table["vector"].combine_chunks())
-        left = np.flatnonzero(block == table["first"][0].as_py())
-        right = np.flatnonzero(block == table["second"][0].as_py())
+        left = np.flatnonzero(place == table["first"][0].as_py())
+        right = np.flatnonzero(place == table["second"][0].as_py())
         links = rows[left] @ rows[right].T >= threshold
         links &= ids[left][:, None] != ids[right][None, :]
         found = [(ids[left], links @ copies[right])]
@@ -196,15 +242,50 @@ def _count_in_blocks(members: DataFrame, threshold: float) -> DataFrame:
             found.append((ids[right], links.T @ copies[left]))
         return pa.table({"id": np.concatenate([x[0] for x in found]), "others": np.concatenate([x[1] for x in found])})
 
-    return pairs.groupBy("component", "first", "second").applyInArrow(count, "id long, others long").groupBy("id").agg(
-        F.sum("others").alias("others"))
+    compared = met.groupBy("component", "first", "second").applyInArrow(count, "id long, others long")
+    return proven.union(compared).groupBy("id").agg(F.sum("others").alias("others"))
+
+
+def _planted(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Sampled vectors turned to a cosine just above the threshold, with unused ids and their `origin`.
+
+    The search must find the way back from each of them, so its recall is known also where links are rare.
+    """
+    cosine = threshold + (1 - threshold) / 10
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = []
+            for row, origin in zip(_unit_rows(batch["vector"]), batch["origin"].to_pylist()):
+                aside = np.random.default_rng(abs(origin)).standard_normal(len(row))
+                aside -= (aside @ row) * row
+                length = np.linalg.norm(aside)
+                turned.append((cosine * row + math.sqrt(1 - cosine ** 2) * aside / length if length > 1e-6 else row).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["cell"], pa.array(turned, pa.binary()), batch["id"], batch["origin"]],
+                                             ["cell", "vector", "id", "origin"])
+
+    ids = vectors.agg(F.min("id").alias("least"), F.max("id").alias("most")).first()
+    most = ids.most or 0
+    first = most + 1 if most < (1 << 63) - 1 - PLANTED else ids.least - PLANTED
+    drawn = vectors.select("cell", "vector", F.col("id").alias("origin")).orderBy(F.xxhash64("id", F.lit(2)), "id").limit(PLANTED)
+    numbered = drawn.withColumn("id", F.lit(first - 1).cast("long") + F.row_number().over(Window.orderBy("origin")))
+    return stored(numbered.mapInArrow(turn, "cell long, vector binary, id long, origin long"), "planted")
+
+
+def _planted_recall(graph: DataFrame, planted: DataFrame, threshold: float, keep: int) -> float:
+    """The share of planted vectors that list their origin, or nothing but links (such lists are enlarged later)."""
+    own = graph.join(F.broadcast(planted.select(F.col("id").alias("a"), "origin")), "a").groupBy("a").agg(
+        (F.max(F.col("b") == F.col("origin")) | (F.count(F.when(F.col("cosine") >= threshold, 1)) >= keep)).alias("found"))
+    count = planted.count()
+    return own.where("found").count() / count if count else 1.0
 
 
 def _audit(vectors: DataFrame, links: DataFrame, components: DataFrame, threshold: float) -> float:
     """Mean share of its true links that the result counts for a vector, over sampled ones with any.
 
     At most two vectors of each found component are asked, so a large group weighs as much as a pair.
-    More are drawn until enough of them have links, up to a fixed number: links may be rare or absent.
+    More are drawn until enough of them have links, up to a fixed number: links may be rare or absent,
+    and then the planted copies alone tell how many are found.
     """
     place = F.xxhash64("node")
     ends = components.groupBy("component").agg(F.array_distinct(F.array(F.min_by("node", place), F.max_by("node", place))).alias("ends"))
@@ -260,24 +341,28 @@ def link_embeddings(embeddings: DataFrame, id_column: str = "vec_id", vector_col
     vectors = stored(usable.groupBy("cell", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     count, keep, order = vectors.count(), NEIGHBOURS, 0
     bits = min(60, max(1, math.ceil(math.log2(max(2, count / REACH)))))
-    slim, graph = _with_means(vectors), None
+    planted = _planted(vectors, threshold)
+    searched = stored(vectors.select("id", "cell", "vector").union(planted.select("id", "cell", "vector")), "searched-vectors")
+    slim, graph = _with_means(searched), None
+    own = F.broadcast(planted.select(F.col("id").alias("a")))
     while True:
         for order in range(order, order + ORDERS):
             near = _neighbours_in_order(slim, order, bits, keep)
             graph = graph.union(near) if graph is not None else near
         order += 1
         graph = stored(_best(graph, keep), "neighbours")
-        graph = _settle(graph, vectors.select("id", "vector"), keep)
-        near = graph.where(F.col("cosine") >= threshold)
+        graph = _settle(graph, searched.select("id", "vector"), keep)
+        near = stored(graph.where(F.col("cosine") >= threshold).join(own, "a", "left_anti").join(
+            own.withColumnRenamed("a", "b"), "b", "left_anti").select("a", "b", "cosine"), "near-vectors")
         components = stored(connected_components(near.select("a", "b")), "vector-components")
         full = near.groupBy("a").count().where(F.col("count") >= keep).join(components, F.col("a") == F.col("node")).select("component").distinct()
-        enlarged = _count_in_blocks(components.join(full, "component").join(vectors, F.col("node") == F.col("id"))
+        enlarged = _count_links(components.join(full, "component").join(vectors, F.col("node") == F.col("id"))
                                     .select("component", "id", "copies", "vector"), threshold)
         listed = near.select("a", "b").union(near.select("b", "a")).distinct().join(
             components.join(full, "component", "left_anti").select("node"), F.col("a") == F.col("node")).join(
             vectors.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
         links = stored(enlarged.union(listed), "vector-links")
-        if _audit(vectors, links, components, threshold) >= AUDIT_RECALL:
+        if _planted_recall(graph, planted, threshold, keep) >= AUDIT_RECALL and _audit(vectors, links, components, threshold) >= AUDIT_RECALL:
             break
         keep *= 2
     members = vectors.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left").select(
