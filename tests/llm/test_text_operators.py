@@ -101,6 +101,14 @@ def test_hamming_links_are_complete(spark, max_bits, segments):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_hamming_probes_are_not_broadcast(spark, scratch_dir, capsys):
+    # A stored table of fingerprints is small as a file, and its probes are 66 times as many rows.
+    spark.range(100).selectExpr("id", "xxhash64(id) AS print").write.parquet(f"{scratch_dir}/prints")
+    link_fingerprints(spark.read.parquet(f"{scratch_dir}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 40)] + [(50, 50), (60, 61), (61, 62), (62, 60), (62, 5)]
     expected = smallest_reachable({x for link in links for x in link if link[0] != link[1]}, [x for x in links if x[0] != x[1]])

@@ -61,7 +61,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
     probes = table.select(F.col("id").alias("a"), F.col("print").alias("print_a"), "segment", "value",
                           F.explode(F.element_at(balls, F.col("segment") + 1)).alias("flip")) \
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
-    matches = probes.join(table, ["segment", "value"]).where(
+    # Sizes estimated from files miss that each row becomes many probes, so a broadcast is ruled out by hint.
+    matches = probes.join(table.hint("merge"), ["segment", "value"]).where(
         (F.col("a") < F.col("id")) & (F.bit_count(F.col("print_a").bitwiseXOR(F.col("print"))) <= max_bits))
     return matches.select("a", F.col("id").alias("b")).distinct()
 
