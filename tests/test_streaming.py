@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Window, functions as F
 
 from waitlens.plans import extract, ingest
@@ -49,3 +51,13 @@ def test_stream_ingest_and_first_jobs_equal_batch(spark, small_dir, scratch_dir)
     assert rows(first_jobs.read_stream_waits(spark, f"{base}/waits")) == rows(
         extract.extract_first_job_waits(t.acct_records, t.queue_info))
     assert rows(spark.read.parquet(f"{base}/hourly")) == rows(hourly.hourly_finished(t.acct_records))
+
+
+def test_a_batch_writes_one_file_per_touched_partition(spark, small_dir, scratch_dir):
+    t = read_tables(spark, small_dir)
+    t.acct_records.repartition(6).write.parquet(f"{scratch_dir}/log")
+    first_jobs.start_first_job_waits(spark, f"{scratch_dir}/log", t.queue_info, f"{scratch_dir}/store", f"{scratch_dir}/waits",
+                                     f"{scratch_dir}/checkpoint").awaitTermination()
+    for folder in ("store", "waits"):
+        files = [str(path.parent) for path in Path(scratch_dir, folder).rglob("*.parquet")]
+        assert files and len(files) == len(set(files))

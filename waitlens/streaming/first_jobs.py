@@ -50,9 +50,12 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
 def _recompute_waits(store: DataFrame, queue_info: DataFrame, parts: list[tuple[int, int]]) -> DataFrame:
     """First-job waits of the given (acct_year, owner_bucket) partitions, with a sentinel row
     per partition."""
-    cond = F.lit(False)
+    buckets = {}
     for year, bucket in parts:
-        cond = cond | ((F.col("acct_year") == year) & (F.col("owner_bucket") == bucket))
+        buckets.setdefault(year, []).append(bucket)
+    cond = F.lit(False)
+    for year, own in buckets.items():
+        cond = cond | ((F.col("acct_year") == year) & F.col("owner_bucket").isin(*own))
     records = store.where(cond).select(*ACCT_COLUMNS)
     rows = extract.first_job_rows(ingest_accounting_records(records))
     waits = extract.label_waits(rows, queue_class_lookup(queue_info),
@@ -65,6 +68,13 @@ def _recompute_waits(store: DataFrame, queue_info: DataFrame, parts: list[tuple[
     return waits.unionByName(sentinels)
 
 
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite exactly the partitions that `rows` have. Rows are gathered per (acct_year, owner_bucket)
+    first: otherwise every task would write a small file into each partition."""
+    (rows.hint("rebalance", "acct_year", "owner_bucket").write.mode("overwrite").options(**_DYNAMIC)
+     .partitionBy("acct_year", "owner_bucket", *columns).parquet(path))
+
+
 def read_stream_waits(spark: SparkSession, waits_dir: str) -> DataFrame:
     """The current first-job waits maintained by the stream."""
     return spark.read.parquet(waits_dir).where(~F.col("sentinel")).select(*WAITS_COLUMNS)
@@ -105,15 +115,13 @@ def start_first_job_waits(spark: SparkSession, source_dir: str, queue_info: Data
         clean = ingest_accounting_records(batch)
         tagged = clean.withColumn("owner_bucket", owner_bucket(F.col("owner"))).withColumn(
             "batch", F.lit(batch_id).cast("long"))
-        tagged.write.mode("overwrite").options(**_DYNAMIC).partitionBy(
-            "acct_year", "owner_bucket", "batch").parquet(store_dir)
+        _replace_partitions(tagged, store_dir, "batch")
         parts = [(r["acct_year"], r["owner_bucket"]) for r in
                  tagged.select("acct_year", "owner_bucket").distinct().collect()]
         if not parts:
             return
         store = read_store(spark, store_dir)
-        _recompute_waits(store, queue_info, parts).write.mode("overwrite").options(**_DYNAMIC).partitionBy(
-            "acct_year", "owner_bucket").parquet(waits_dir)
+        _replace_partitions(_recompute_waits(store, queue_info, parts), waits_dir)
         if legacy_clean is None or report_dir is None:
             return
         # Years to rebuild depend only on this batch, so a replayed batch rebuilds the same
