@@ -135,7 +135,7 @@ def start_first_job_waits(spark: SparkSession, source_dir: str, queue_info: Data
         if batch_id == 0 or not path_exists(spark, report_dir):
             years |= {r["year"] for r in legacy_clean.select("year").distinct().collect()}
         waits = read_stream_waits(spark, waits_dir)
-        _years_report(waits, legacy_clean, seen, sorted(years)).write.mode("overwrite").options(
+        _years_report(waits, legacy_clean, seen, sorted(years)).hint("rebalance", "year").write.mode("overwrite").options(
             **_DYNAMIC).partitionBy("year").parquet(report_dir)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
