@@ -10,6 +10,8 @@ All but the row by row list also take counts of equal waits (see `plans.counts`)
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from waitlens.functions import calendar, classify
@@ -229,7 +231,15 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
     """
     stats = [twice(exact_percentile(WAIT, 0.5, times(rows))).alias("_median2"), F.sum(times(rows)).alias("jobs")]
     keys = report_keys + ["queue_key"]
-    groups = rows.groupBy(*keys).agg(*stats)
+    return fold_bars(rows.groupBy(*keys).agg(*stats), report_keys, k_by_page,
+                     lambda folded: rows.join(folded, keys, "left_semi").groupBy(*report_keys).agg(*stats))
+
+
+def fold_bars(groups: DataFrame, report_keys: list[str], k_by_page: dict[str, int],
+              together: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The bars of `top_queue_bars` from each queue's `_median2` and `jobs`; `together` gives these
+    figures per report for the rows of the queues it is handed."""
+    keys = report_keys + ["queue_key"]
     k_expr = None
     for page, k in k_by_page.items():
         k_expr = (F.when(F.col("page") == page, F.lit(k)) if k_expr is None
@@ -242,8 +252,7 @@ def top_queue_bars(rows: DataFrame, report_keys: list[str], k_by_page: dict[str,
         (F.col("queue_key") == "others") & (F.col("_queues") > F.col("_k")))
     top = ranked.where(~folded).select(*keys, "_median2", "jobs")
     rest_keys = ranked.where(folded).select(*keys)
-    rest = (rows.join(rest_keys, keys, "left_semi")
-            .groupBy(*report_keys).agg(*stats)
+    rest = (together(rest_keys)
             .withColumn("queue_key", F.lit("others"))
             .select(*keys, "_median2", "jobs"))
     bars = top.unionByName(rest)
