@@ -119,6 +119,15 @@ def test_waiting_time_falls_to_running_owners(spark):
         assert values == pytest.approx((cores[key], others[key], own[key]), abs=1e-9)
 
 
+def test_attribution_counts_equal_records_once_and_shuffles_no_texts(spark, capsys):
+    row = acct_row(1, "a", 0, 3600, 7200, slots=1)
+    rows = [row, row, changed(row, job_name="x", hostname=None), changed(row, job_name=None, hostname="x")]
+    found = causes.queue_wait_attribution(acct_frame(spark, rows))
+    assert [r.core_hours for r in found.collect()] == [3.0]
+    found.explain()
+    assert not any("Exchange" in line and "job_name" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_blocked_pages_by_crawl_and_host(spark):
     urls = ["http://www.Bad.example/x", " HTTP://u:p@bad.example.:80/?a ", "http://notbad.example/", "http://ok.example/Free-Bets?x", "ok.example/free-bets",
             "http://ok.example/", "http://", None, "", "http://ok.example?u=http://bad.example/", "http://a.b/ab"]

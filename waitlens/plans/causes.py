@@ -85,6 +85,19 @@ def _month_pieces(begin: Column, end: Column, waiting: Column, running: Column)
                  (-running).alias("running")))))
 
 
+def _record_events() -> Column:
+    """Events of a record's wait and run; the end of the wait and the start of the run are one event."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    submit, start, end = F.col(SUBMIT), F.col(START), F.col(END)
+    events = F.concat(_month_pieces(submit, start, one, none), _month_pieces(start, end, none, F.col("slots").cast("long")))
+    new_month = start == F.unix_date(F.trunc(calendar.utc_date(start), "month")).cast("long") * 86_400
+    joined = (submit < start) & (start < end) & ~new_month
+    kept = F.filter(events, lambda e: ~(joined & (e["at"] == start) & (e["waiting"] < 0)))
+    return F.transform(kept, lambda e: F.struct(
+        e["month"].alias("month"), e["at"].alias("at"),
+        F.when(joined & (e["at"] == start) & (e["running"] > 0), -one).otherwise(e["waiting"]).alias("waiting"), e["running"].alias("running")))
+
+
 def queue_wait_attribution(raw: DataFrame) -> DataFrame:
     """Per queue, month and owner with running jobs: core-hours, and the hours that others and the owner
     itself waited there meanwhile, each second divided by the slots that every owner had running.
@@ -93,12 +106,14 @@ def queue_wait_attribution(raw: DataFrame) -> DataFrame:
     give every owner's part from the times at which its own jobs changed. Intervals are cut at month
     starts, so a window holds at most one row per second of a month.
     """
-    records = extract.classified_records(ingest_accounting_records(raw)).distinct().where(
-        F.col("qname").isNotNull() & (F.col(START) != 0) & (F.col("slots") >= 1))
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    pieces = F.concat(_month_pieces(F.col(SUBMIT), F.col(START), one, none), _month_pieces(F.col(START), F.col(END), none, F.col("slots").cast("long")))
-    events = records.select("qname", "owner", F.inline(pieces)).groupBy("qname", "month", "owner", "at").agg(
-        F.sum("waiting").alias("waiting"), F.sum("running").alias("running"))
+    columns = ["qname", "owner", SUBMIT, START, END, "slots"]
+    clean = ingest_accounting_records(raw)
+    # Columns that only tell records apart are carried as a hash; it skips nulls, so these are hashed as flags.
+    rest = [F.col(c) for c in clean.columns if c not in columns]
+    records = extract.classified_records(clean).where(
+        F.col("qname").isNotNull() & (F.col(START) != 0) & (F.col("slots") >= 1)).select(
+        *columns, F.xxhash64(*rest, *[c.isNull() for c in rest]).alias("rest")).distinct()
+    events = records.select("qname", "owner", F.inline(_record_events()))
 
     by_time = Window.partitionBy("qname", "month").orderBy("at")
     so_far, before = (by_time.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
