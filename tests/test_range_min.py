@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from waitlens.operators.range_min import range_minimum
+from waitlens.operators.range_min import block_minima, range_minimum
 
 
 def test_range_minimum_matches_scan(spark):
@@ -21,3 +21,8 @@ def test_range_minimum_matches_scan(spark):
     for i, k, a, b in probes:
         inside = [v for kk, t, v in points if kk == k and a <= t <= b]
         assert got[i] == (min(inside) if inside else None), (i, a, b)
+
+
+def test_points_enter_few_blocks(spark):
+    points = spark.createDataFrame([("a", 1_700_000_000, 1)], "k string, t long, v long")
+    assert block_minima(points, ["k"], "t", "v").count() <= 5

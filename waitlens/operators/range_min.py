@@ -1,12 +1,12 @@
 """Range minima over a time axis, without pairing rows.
 
 For probes asking "the minimum of `value` over the points of my key whose time lies in
-[a, b]", the interval is cut into canonical dyadic blocks: block k of level l covers times
-[k * 2^l, (k + 1) * 2^l - 1], and the cover takes, at each level, at most the first and the
-last block fully inside the interval whose parent block is not (at the top level, every
-block inside). Points are aggregated once per (key, level, block) with partial aggregation;
-each probe then joins at most two blocks per level. Work grows linearly with points and
-probes, and a key holding a third of all points is spread over its blocks.
+[a, b]", time is cut into blocks of 1, 64, 64^2, ... seconds, each block lying in one of the next
+size. Only at its two ends does an interval cover a larger block in part, so per size it needs some
+of the at most 64 blocks in two larger ones; the blocks between come from the next size. Points are
+aggregated once per (key, size, block) with partial aggregation, and each probe joins at most two
+groups of blocks per size. Work grows linearly with points and probes, and a key holding a third of
+all points is spread over its blocks.
 """
 
 from __future__ import annotations
@@ -15,56 +15,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-LEVELS = 24
+BITS = 6
+# Blocks of the largest size, half a year, are one group per key.
+LEVELS = range(0, 4 * BITS + 1, BITS)
 
 
-def _inside(a: Column, b: Column, level: int) -> tuple[Column, Column]:
-    """First and last block index of `level` fully inside [a, b]."""
-    size = 1 << level
-    lo = F.shiftright(a + F.lit(size - 1), level)
-    hi = F.shiftright(b + F.lit(1), level) - 1
-    return lo, hi
+def _group(block: Column, level: int) -> Column:
+    """The larger block that a block of this level lies in."""
+    return F.lit(0).cast("long") if level == LEVELS[-1] else F.shiftright(block, BITS)
 
 
-def cover_blocks(a: Column, b: Column, levels: int = LEVELS) -> Column:
-    """Array of (level, block) structs whose union is exactly the times [a, b] (a, b >= 0)."""
-    parts = []
-    for level in range(levels):
-        lo, hi = _inside(a, b, level)
-        plo, phi = _inside(a, b, level + 1)
-        for k in (lo, hi):
-            parent = F.shiftright(k, 1)
-            parent_inside = (parent >= plo) & (parent <= phi)
-            take = (lo <= hi) & ~parent_inside
-            if k is hi:
-                take = take & (hi != lo)
-            parts.append(F.when(take, F.struct(F.lit(level).alias("level"), k.alias("block"))))
-    lo, hi = _inside(a, b, levels)
-    top = F.transform(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>")),
-                      lambda k: F.struct(F.lit(levels).alias("level"), k.alias("block")))
-    return F.concat(F.filter(F.array(*parts), lambda s: s.isNotNull()), top)
+def cover_groups(a: Column, b: Column) -> Column:
+    """Array of (level, group, first, last): in these groups, the blocks from `first` to `last` have
+    exactly the times [a, b] as their union (a, b >= 0). Blocks may overlap."""
+    def at(level: int) -> Column:
+        first, last = F.shiftright(a + F.lit((1 << level) - 1), level), F.shiftright(b + F.lit(1), level) - 1
+        groups = F.when(first <= last, F.array_distinct(F.array(_group(first, level), _group(last, level))))
+        return F.transform(F.coalesce(groups, F.array().cast("array<long>")), lambda group: F.struct(
+            F.lit(level).alias("level"), group.alias("group"), first.alias("first"), last.alias("last")))
 
+    return F.concat(*map(at, LEVELS))
 
-def block_minima(points: DataFrame, key_cols: Sequence[str], time: str, value: str,
-                 levels: int = LEVELS) -> DataFrame:
-    """Minimum of `value` per (key, level, block) over all levels 0..levels."""
-    blocks = F.array(*[F.struct(F.lit(level).alias("level"),
-                                F.shiftright(F.col(time), level).alias("block"))
-                       for level in range(levels + 1)])
-    return (points.select(*key_cols, value, F.explode(blocks).alias("_b"))
-            .groupBy(*key_cols, "_b.level", "_b.block").agg(F.min(value).alias("_min")))
+
+def block_minima(points: DataFrame, key_cols: Sequence[str], time: str, value: str) -> DataFrame:
+    """Minimum of `value` per (key, level, group, block) over all levels."""
+    blocks = F.array(*[F.struct(F.lit(level).alias("level"), _group(F.shiftright(F.col(time), level), level).alias("group"),
+                                F.shiftright(F.col(time), level).alias("block")) for level in LEVELS])
+    return (points.select(*key_cols, value, F.inline(blocks))
+            .groupBy(*key_cols, "level", "group", "block").agg(F.min(value).alias("_min")))
 
 
 def range_minimum(probes: DataFrame, points: DataFrame, key_cols: Sequence[str], probe_key: Sequence[str],
-                  lo: str, hi: str, time: str, value: str, levels: int = LEVELS) -> DataFrame:
-    """(probe_key columns, range_min) for probes with lo <= hi; range_min is null when no
-    point of the key lies in [lo, hi]."""
+                  lo: str, hi: str, time: str, value: str) -> DataFrame:
+    """(probe_key columns, range_min) for every probe; range_min is null when no point of the key
+    lies in [lo, hi]. The probes are read twice."""
     key_cols = list(key_cols)
     probe_key = list(probe_key)
-    minima = block_minima(points, key_cols, time, value, levels)
-    wanted = (probes.where(F.col(lo) <= F.col(hi))
-              .select(*probe_key, *[c for c in key_cols if c not in probe_key],
-                      F.explode(cover_blocks(F.col(lo), F.col(hi), levels)).alias("_b"))
-              .select(*probe_key, *[c for c in key_cols if c not in probe_key], "_b.level", "_b.block"))
-    joined = wanted.join(minima, key_cols + ["level", "block"], "left")
-    return joined.groupBy(*probe_key).agg(F.min("_min").alias("range_min"))
+    minima = block_minima(points, key_cols, time, value)
+    asked = F.struct(*probe_key).alias("_probe")
+    wanted = probes.where(F.col(lo) <= F.col(hi)).select(asked, *key_cols, F.inline(cover_groups(F.col(lo), F.col(hi))))
+    found = wanted.join(minima, key_cols + ["level", "group"]).where(F.col("block").between(F.col("first"), F.col("last")))
+    every = probes.select(asked, F.lit(None).cast(points.schema[value].dataType).alias("_min"))
+    return found.select("_probe", "_min").unionByName(every).groupBy("_probe").agg(F.min("_min").alias("range_min")).select("_probe.*", "range_min")
