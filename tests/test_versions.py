@@ -105,3 +105,8 @@ def test_every_month_of_the_log_is_a_version(spark, scratch_dir):
             if r.version == datetime.date(2024, month, 1):
                 table[tuple(r)[3:]] += r.copies if r.change == "added" else -r.copies
         assert +table == expected and min(table.values()) >= 0
+
+
+def test_lifetimes_sort_the_log_once(spark, capsys):
+    replay.first_job_lifetimes(acct_frame(spark, [acct_row(1, "a", 0, 10, 20), acct_row(2, "a", 5, 10, 20)])).explain()
+    assert "Window" not in capsys.readouterr().out  # only the stored candidates needed one

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from waitlens.operators.first_jobs import BUCKET_SECONDS, over_earlier_rows
 from waitlens.operators.range_min import range_minimum
@@ -41,25 +41,21 @@ def first_job_lifetimes(raw: DataFrame) -> DataFrame:
     columns = [*group, END, *ties]
     logged = ingest_accounting_records(raw.where(F.col("logged_at").isNotNull()))
     rows = extract.examined_records(logged).select(*columns, log_month().alias("since"))
-    own = rows.groupBy(*columns).agg(F.min("since").alias("since"))
-    # The largest earlier end and, of the records with that end, the first month one was logged in.
+    # The largest earlier end and, of the records with that end, the first month one was logged in. The
+    # first of equal rows rules out the others.
     before = F.max(F.struct(F.col(END).alias("end"), (-F.unix_date("since")).alias("logged")))
-    found, in_bucket, carried = over_earlier_rows(own, group, [END, *ties], BUCKET_SECONDS, before, F.max)
+    found, in_bucket, carried = over_earlier_rows(rows, group, [END, *ties, "since"], BUCKET_SECONDS, before, F.max)
     found = found.where((F.col(SUBMIT) > 0) & (F.col(SUBMIT) <= F.col(END))).select(
         *columns, "since", F.coalesce(in_bucket, carried).alias("before"))
     free = F.col("before").isNull() | (F.col("before.end") < F.col(SUBMIT))
-    found = stored(found.where(free | (-F.col("before.logged") > F.unix_date("since"))).withColumn("free", free), "first-job-candidates")
-
-    open_ = found.where(~F.col("free"))
-    others = own.join(open_.select(*group).distinct(), group, "left_semi")
-    same_end = Window.partitionBy(*group, END).orderBy(*ties).rowsBetween(Window.unboundedPreceding, -1)
-    tied = others.withColumn("tied", F.min("since").over(same_end)).select(*columns, "tied")
-    same_row = lambda a, b: [a[c].eqNullSafe(b[c]) for c in columns]
-    probes = open_.withColumns({"lo": F.col(SUBMIT), "hi": F.col(END) - 1})
-    minima = range_minimum(probes, others, group, columns, "lo", "hi", END, "since")
-    ruled_out = open_.join(minima, same_row(open_, minima), "left").select(open_["*"], minima["range_min"])
-    ruled_out = ruled_out.join(tied, same_row(ruled_out, tied), "left").select(
-        *[ruled_out[c] for c in columns], "since", F.least("range_min", "tied").alias("until"))
+    logged = F.date_from_unix_date(-F.col("before.logged"))
+    found = stored(found.where(free | (logged > F.col("since"))).select(
+        *columns, "since", free.alias("free"), F.when(F.col("before.end") == F.col(END), logged).alias("tied")), "first-job-candidates")
+
+    open_ = found.where(~F.col("free")).select(*columns, "since", "tied", F.col(SUBMIT).alias("lo"), (F.col(END) - 1).alias("hi"))
+    others = rows.select(*group, END, F.col("since").alias("other")).join(open_.select(*group).distinct(), group, "left_semi")
+    ruled_out = range_minimum(open_, others, group, open_.columns, "lo", "hi", END, "other").select(
+        *columns, "since", F.least("range_min", "tied").alias("until"))
 
     never = F.lit(None).cast("date").alias("until")
     # Records that ended before they were submitted are first whatever else was logged, each copy of them.
