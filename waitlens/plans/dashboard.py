@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from waitlens.functions import calendar
@@ -28,6 +30,8 @@ DASHBOARD_TABLES = {
     "latest_period": reports.latest_period,
     "filter_options": reports.filter_options,
 }
+# Tables written at a time: most end in a few short tasks, which leave a cluster idle.
+WRITERS = 4
 # Tables of single jobs, from the published W.
 JOB_TABLES = {
     "sample_capped": distribution.sample_capped,
@@ -54,8 +58,8 @@ def dashboard_precompute(spark: SparkSession, raw: DataFrame, queue_info: DataFr
     counted = counts.read_counts(spark, f"{root}/published")
     tables = {name: build(counted) for name, build in dict(DASHBOARD_TABLES, page_warnings=page_warnings).items()}
     tables |= {name: build(waits) for name, build in JOB_TABLES.items()}
-    for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{root}/{name}")
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(lambda name: tables[name].write.mode("overwrite").parquet(f"{root}/{name}"), tables))
     manifest = None
     written = {"published": waits} | {name: spark.read.parquet(f"{root}/{name}") for name in tables}
     for name, table in written.items():
