@@ -7,7 +7,7 @@ import numpy as np
 import sentencepiece
 
 import corpus_pipeline
-from waitlens.llm.pieces import decode_pieces, encode_pieces, encode_texts, piece_model, Vocabulary
+from waitlens.llm.pieces import Lattice, Vocabulary, decode_pieces, distinct_words, encode_pieces, encode_texts, piece_model
 from waitlens.llm.quality import fit_quality_model, score_quality
 
 ODD = ["", None, " ", "  two  blanks ", "tab\tline\n\n", "é漢字 🙂", "a" * 5000, "x " * 2000]
@@ -41,6 +41,20 @@ def test_samples_are_drawn_without_replacement_by_probability():
         assert abs(first[path] / count - p) < 0.03 and abs(second[path] / count - after) < 0.03
 
 
+def test_words_that_end_alike_share_their_arcs():
+    vocabulary = Vocabulary(piece_model())
+    texts = [b"nation station", b"", b"  station nation ration ", b"nation"]
+    data, ends, words, bounds = distinct_words(texts)
+    distinct = [data.tobytes()[a:b] for a, b in zip([0, *ends], ends)]
+    assert [[distinct[i] for i in words[a:b]] for a, b in zip(bounds, bounds[1:])] == [
+        [b" nation", b" station"], [], [b"   station", b" nation", b" ration", b" "], [b" nation"]]
+    endings = {word[i:] for word in distinct for i in range(len(word))}
+    lattice = Lattice.over(data, ends, vocabulary)
+    assert len(lattice.place) == len(endings) < len(data) / 1.5
+    pieces = set(vocabulary.pieces)
+    assert len(lattice.start) == sum(ending[:i + 1] in pieces for ending in endings for i in range(len(ending)))
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
