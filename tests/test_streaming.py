@@ -61,3 +61,15 @@ def test_a_batch_writes_one_file_per_touched_partition(spark, small_dir, scratch
     for folder in ("store", "waits"):
         files = [str(path.parent) for path in Path(scratch_dir, folder).rglob("*.parquet")]
         assert files and len(files) == len(set(files))
+
+
+def test_hourly_state_has_few_partitions_in_a_session_with_many(spark, small_dir, scratch_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    t = read_tables(session, small_dir)
+    t.acct_records.write.parquet(f"{scratch_dir}/log")
+    query = hourly.start_hourly_finished(session, f"{scratch_dir}/log", f"{scratch_dir}/hourly", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == hourly.STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert session.read.parquet(f"{scratch_dir}/hourly").exceptAll(hourly.hourly_finished(t.acct_records)).isEmpty()
